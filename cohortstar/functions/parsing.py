@@ -79,14 +79,12 @@ def parse_int_key(c: Column | str) -> Column:
     ``'-3.7'`` gives -3). Anything else, or a value outside the 64-bit range,
     gives null.
     """
-    c = _col(c)
-    text = F.regexp_replace(c, r"^\s+|\s+$", "")
+    text = F.trim(_col(c), F.lit(" \t\n\r\f\u000b"))
     well_formed = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(whole == "", F.lit("0")).otherwise(whole)
-    value = F.concat(sign, whole).try_cast("bigint")
-    return F.when(well_formed, value).otherwise(F.lit(None).cast("bigint"))
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
+    value = F.when(F.length(F.ltrim(whole, F.lit("+-"))) == 0, F.lit(0).cast("bigint")) \
+        .otherwise(whole.try_cast("bigint"))
+    return F.when(well_formed, value)
 
 
 def date_parts(c: Column | str, prefix: str = "") -> list[Column]:

@@ -11,6 +11,7 @@ hash of the row, not a random number, so a recomputed task gives the same rows.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,17 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_SALTS = 64
 
 
+# Row-count checks already made, per DataFrame object: a dimension is counted
+# once however many lookups use it.
+_WITHIN: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def row_count_within(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    known = _WITHIN.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def _key_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -57,7 +66,7 @@ def lookup(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str, s
                         *[F.col(src).alias(f"_rv_{out}") for out, src in take_map.items()])
     renamed = [(lk, alias) for (lk, _), alias in zip(pairs, rkeys)]
 
-    if row_count_within(slim, max_broadcast_rows):
+    if row_count_within(right, max_broadcast_rows):
         small = F.broadcast(slim)
         joined = left.join(small, _key_condition(left, small, renamed, null_safe), how)
     else:

@@ -81,11 +81,13 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the reliable checkpoint folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared work folder.
 
-    The result is read back from shared storage, so a lost executor costs a
-    re-read instead of recomputing the whole upstream plan.
+    The plan runs once, and the result is read back from shared storage: a lost
+    executor costs a re-read instead of recomputing the whole upstream plan, and
+    the optimizer sees the table's real size when it plans later joins.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -33,9 +33,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Columns whose hash spreads a table's rows evenly (a unique key where there is one).
+SPREAD_KEYS = {
+    "subscription_records": ("_row",),
+    "attendance_log": ("student_id", "session_id", "recorded_at"),
+}
+
+
+def spread(df: DataFrame, keys) -> DataFrame:
+    """Hash-distribute a scan that has fewer splits than the session has cores.
+
+    A small export stored as one Parquet row group is read by a single task, so
+    parsing and the first aggregations would run on one core. Large inputs have
+    at least one split per core and are returned unchanged: this never adds a
+    shuffle at scale. Hashing stable columns (not round-robin) keeps every row's
+    partition the same when a task is recomputed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
 
 
 def subscription_records(spark: SparkSession, data_dir: str) -> DataFrame:
