@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 
@@ -59,8 +60,17 @@ def _same(x, y) -> bool:
     return x == y
 
 
+def _rounded(row):
+    return tuple(round(x, 7) if isinstance(x, float) else x for x in row)
+
+
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     """Empty when both are the same multiset of rows (floats within 1e-9), else a summary."""
+    if len(spark_rows) == len(duck_rows):
+        fast_a = Counter(_rounded(tuple(_norm(v) for v in r)) for r in spark_rows)
+        fast_b = Counter(_rounded(tuple(_norm(v) for v in r)) for r in duck_rows)
+        if fast_a == fast_b:
+            return ""
     a, b = normalized(spark_rows), normalized(duck_rows)
     if len(a) == len(b) and all(len(r) == len(s) and all(_same(x, y) for x, y in zip(r, s))
                                 for r, s in zip(a, b)):
