@@ -33,10 +33,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Columns whose hash spreads a table's rows evenly (a unique key where there is one).
+# Columns whose hash spreads a table's rows evenly: a unique key that every job
+# over the table reads anyway, so spreading never widens a scan.
 SPREAD_KEYS = {
     "subscription_records": ("_row",),
-    "attendance_log": ("student_id", "session_id", "recorded_at"),
 }
 
 
