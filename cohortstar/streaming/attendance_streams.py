@@ -6,17 +6,16 @@ filters anything (no watermark), so scans uploaded weeks late still count.
 Progress lives in a checkpoint folder, so a restarted query neither loses nor
 repeats a file:
 
-* aggregations keep their counts in the state store and rewrite the whole
-  (small, per day and session) result on each batch, which is idempotent when a
-  batch is replayed;
-* the edge table is append-only and each batch writes its new pairs to a folder
-  named after the batch, replacing it on a replay, while existing pairs come
-  only from earlier batches.
+* aggregations keep their running values in the state store and, per batch,
+  write only the keys that batch changed into a folder named after the batch
+  (replaced if the batch is replayed); a key's current value is the one from
+  its latest batch, so a batch costs its own changes, not the whole table;
+* the edge table is the append-only output of a stateful deduplication, written
+  by the Parquet file sink, whose commit log makes each batch appear once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,35 +59,44 @@ def estimate_daily_learners(sketches: DataFrame) -> DataFrame:
     return sketches.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("approx_students"))
 
 
-def _run_complete(agg: DataFrame, out_path: str, checkpoint: str) -> None:
+def _run_updates(agg: DataFrame, out_path: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        # The folder name carries the batch id; readers see it as a "batch" column.
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    query = (agg.writeStream.outputMode("complete").foreachBatch(write)
+    query = (agg.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def latest_values(spark: SparkSession, out_path: str, keys, values) -> DataFrame:
+    """Each key's values from the latest batch that changed it."""
+    updates = spark.read.parquet(out_path)
+    latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
 def run_daily_checkins(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
                        glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """Consume every scan file now available, then return the stored check-in table."""
+    """Consume every scan file now available, then return the current check-in table."""
     scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
-    _run_complete(daily_checkins(scans), out_path, checkpoint)
-    return spark.read.parquet(out_path)
+    _run_updates(daily_checkins(scans), out_path, checkpoint)
+    return latest_values(spark, out_path, ["day", "session_id"], ["scans"])
 
 
 def run_daily_learners(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
                        glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
     """Consume every scan file now available; return the per-day distinct-student estimates."""
     scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
-    _run_complete(daily_learner_sketches(scans), out_path, checkpoint)
-    return estimate_daily_learners(spark.read.parquet(out_path))
+    _run_updates(daily_learner_sketches(scans), out_path, checkpoint)
+    return estimate_daily_learners(latest_values(spark, out_path, ["day"], ["sketch"]))
 
 
 def valid_pairs(batch: DataFrame, roster: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct (student, session) pairs of a batch whose ids parse and whose endpoints exist."""
     parsed = _parsed(batch).where(F.col("student_id").isNotNull() & F.col("session_id").isNotNull())
-    pairs = parsed.select(F.col("student_id").alias("src"), F.col("session_id").alias("dst")).distinct()
+    pairs = parsed.select(F.col("student_id").alias("src"), F.col("session_id").alias("dst")) \
+        .dropDuplicates(["src", "dst"])
     pairs = pairs.join(roster.select(F.col("student_id").alias("src")).distinct(), "src", "left_semi")
     return pairs.join(sessions.select(F.col("session_id").alias("dst")).distinct(), "dst", "left_semi")
 
@@ -96,19 +104,15 @@ def valid_pairs(batch: DataFrame, roster: DataFrame, sessions: DataFrame) -> Dat
 def run_attended_edges(spark: SparkSession, source_dir: str, roster: DataFrame, sessions: DataFrame,
                        edge_path: str, checkpoint: str, glob: str = "*.parquet",
                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Merge each batch's new ATTENDED edges into the stored edge table; return the table."""
-    scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
+    """Append each batch's new ATTENDED edges to the stored edge table; return the table.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        pairs = valid_pairs(batch, roster, sessions)
-        try:
-            earlier = spark.read.parquet(edge_path).where(F.col("batch") < F.lit(batch_id))
-            pairs = pairs.join(earlier.select("src", "dst"), ["src", "dst"], "left_anti")
-        except AnalysisException:
-            pass  # the first batch: nothing stored yet
-        pairs.write.mode("overwrite").parquet(f"{edge_path}/batch={batch_id}")
-
-    query = (scans.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    Pairs are deduplicated against every pair seen before (kept in the state
+    store), joined to the static roster and sessions, and appended by the
+    Parquet file sink.
+    """
+    scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
+    query = (valid_pairs(scans, roster, sessions).writeStream.format("parquet").outputMode("append")
+             .option("path", edge_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(edge_path).select("src", "dst")
