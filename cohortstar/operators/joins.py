@@ -121,14 +121,16 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str,
 def match_endpoints(edges: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame,
                     src: str = "src", dst: str = "dst", src_key: str | None = None,
                     dst_key: str | None = None) -> DataFrame:
-    """Keep edges whose two endpoints exist (two semi-joins on ordinary equality).
+    """Keep edges whose two endpoints exist: two semi-joins on ordinary equality.
 
-    Deduplicate ``edges`` first: the semi-joins then see each pair once, so a
-    key repeated across many scans does not inflate a shuffle partition.
+    Each node table is broadcast within its size bound, else joined with hot
+    endpoints salted. Deduplicate ``edges`` first, so that a node repeated
+    across many raw records reaches the joins once per edge.
     """
-    sk = src_key or src
-    dk = dst_key or dst
-    s = src_nodes.select(F.col(sk).alias("_ek")).distinct()
-    d = dst_nodes.select(F.col(dk).alias("_ek")).distinct()
-    kept = edges.join(s, edges[src] == s["_ek"], "left_semi")
-    return kept.join(d, kept[dst] == d["_ek"], "left_semi")
+    sk, dk = src_key or src, dst_key or dst
+    known_src = src_nodes.select(F.col(sk).alias("_ek")).where(F.col("_ek").isNotNull())
+    known_dst = dst_nodes.select(F.col(dk).alias("_ek")).where(F.col("_ek").isNotNull())
+    kept = lookup(edges, known_src, {src: "_ek"}, [], how="left_semi", null_safe=False,
+                  salt_by=[src, dst])
+    return lookup(kept, known_dst, {dst: "_ek"}, [], how="left_semi", null_safe=False,
+                  salt_by=[src, dst])

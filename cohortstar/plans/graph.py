@@ -43,12 +43,7 @@ def edges_attended(scans: DataFrame, roster: DataFrame, sessions: DataFrame) ->
     pairs = (scans.where(F.col("student_id").isNotNull() & F.col("session_id").isNotNull())
              .select(F.col("student_id").alias("src"), F.col("session_id").alias("dst"))
              .distinct())
-    known_students = roster.select("student_id").where(F.col("student_id").isNotNull())
-    known_sessions = sessions.select("session_id").where(F.col("session_id").isNotNull())
-    kept = lookup(pairs, known_students, {"src": "student_id"}, [], how="left_semi",
-                  null_safe=False, salt_by=["src", "dst"])
-    return lookup(kept, known_sessions, {"dst": "session_id"}, [], how="left_semi",
-                  null_safe=False, salt_by=["src", "dst"])
+    return match_endpoints(pairs, roster, sessions, src_key="student_id", dst_key="session_id")
 
 
 def _session_edges(sessions: DataFrame, col: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortstar.functions import date_parts
 from cohortstar.operators.integrity import foreign_key_violations, primary_key_violations
 from cohortstar.operators.joins import lookup
-from cohortstar.operators.keys import distinct_first_seen, union_distinct_values
+from cohortstar.operators.keys import assign_surrogate_key, distinct_first_seen, union_distinct_values
 from cohortstar.plans import metrics
 from cohortstar.plans.subscriptions import (
     FLAT_COLUMNS,
@@ -30,7 +31,6 @@ from cohortstar.plans.subscriptions import (
 from cohortstar.session import materialize
 from cohortstar.sources import csv as csv_io
 from cohortstar.sources.store import TableSet, append_missing, overwrite, row_counts
-from cohortstar.functions import date_parts
 
 STAR_TABLES = ("dim_student", "dim_instructor", "dim_course_offering", "dim_time", "fact_subscription")
 FLAT_SCHEMA = ", ".join([
@@ -119,6 +119,41 @@ def load_subscription_star(spark: SparkSession, raw: DataFrame, target_root: str
     return row_counts(spark, {n: store.table_paths(n) for n in STAR_TABLES})
 
 
+def run_etl(spark: SparkSession, csv_path: str, target_root: str, flat_path: str | None = None,
+            key_match: str = "name", multi_line: bool = False) -> DataFrame:
+    """Full refresh from a CSV export: read, validate, clean, build, check and load the star.
+
+    The file is read as UTF-8, or as Windows-1252 when it is not valid UTF-8,
+    and materialised once so every step sees the same lines in the same order.
+    With ``flat_path`` the flat report is also written as a CSV folder.
+    Returns the stored row count of each table.
+    """
+    raw = materialize(csv_io.read_csv_fallback(spark, csv_path, multi_line=multi_line), "subscription_export")
+    star = build_checked_star(raw, key_match)
+    store = TableSet(spark, target_root)
+    store.replace(stored_form(star))
+    if flat_path:
+        csv_io.write_csv(flatten_star(star).select(*FLAT_COLUMNS), flat_path)
+    return row_counts(spark, {n: store.table_paths(n) for n in STAR_TABLES})
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def register_tables(spark: SparkSession, store: TableSet, namespace: str, names=STAR_TABLES) -> None:
+    """Expose the stored tables in force as views ``namespace.name`` for SQL users.
+
+    Identifiers are quoted; each view reads the table's committed folders, so
+    a later load or append is seen after registering again. No data is moved
+    or deleted.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
+    for name in names:
+        body = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(p)}" for p in store.table_paths(name))
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{_quoted(name)} AS {body}")
+
+
 def export_flat_csv(spark: SparkSession, flat: DataFrame, out_path: str) -> DataFrame:
     """Write the flat report as a headed CSV folder (overwriting) and read it back."""
     csv_io.write_csv(flat.select(*FLAT_COLUMNS), out_path)
@@ -172,7 +207,6 @@ def append_to_star(spark: SparkSession, store: TableSet, new_raw: DataFrame,
             c = firsts[a].eqNullSafe(existing[a])
             cond = c if cond is None else cond & c
         fresh = firsts.join(existing.select(*attrs), cond, "left_anti")
-        from cohortstar.operators.keys import assign_surrogate_key
         keyed = assign_surrogate_key(fresh, "_k", order)
         return keyed.withColumn(key, F.col("_k") + F.lit(max_key(existing, key))).drop("_k")
 

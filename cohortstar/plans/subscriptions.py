@@ -188,8 +188,14 @@ def build_dim_time(clean: DataFrame) -> DataFrame:
     return keyed.select("TimeID", "Date", *date_parts(F.col("Date")))
 
 
-def _time_keys(df: DataFrame, dim_time: DataFrame) -> DataFrame:
-    for key, col, _ in TIME_ROLES:
+def lookup_role_keys(df: DataFrame, dim_time: DataFrame,
+                     roles=tuple((key, col) for key, col, _ in TIME_ROLES)) -> DataFrame:
+    """Resolve several instant columns to keys of the one time dimension.
+
+    ``roles`` pairs each output key with the instant column it resolves; a
+    null instant, or one the dimension lacks, gives a null key.
+    """
+    for key, col in roles:
         df = lookup(df, dim_time, {col: "Date"}, {key: "TimeID"}, how="left", null_safe=False)
     return df
 
@@ -224,7 +230,7 @@ def build_fact(clean: DataFrame, dim_course_offering: DataFrame, dim_student: Da
                               null_safe=True, salt_by=["_row"])
     else:
         raise ValueError(f"key_match must be 'name' or 'full', not {key_match!r}")
-    with_time = _time_keys(with_student, dim_time)
+    with_time = lookup_role_keys(with_student, dim_time)
     keyed = assign_surrogate_key(with_time, "SubscriptionID",
                                  ["_row", "CourseOfferingID", "StudentID"])
     return keyed.select(*FACT_COLUMNS)

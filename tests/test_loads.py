@@ -62,3 +62,24 @@ def test_clean_scans_keep_and_reject_every_scan(spark, small_dir):
     kept = jobs.clean_attendance_scans(spark, small_dir)
     assert kept.count() == kept.distinct().count()
     assert kept.where("student_id is null or session_id is null or recorded_at is null").count() == 0
+
+
+def test_run_etl_from_csv_and_register(spark, scratch):
+    from tests.test_golden_star import ROWS
+    from cohortstar.sources.tables import EXPORT_COLUMNS
+
+    def field(v):
+        return "" if v is None else '"' + str(v).replace('"', '""') + '"'
+
+    lines = [",".join(f'"{c}"' for c in EXPORT_COLUMNS)] + [",".join(field(v) for v in r[1:]) for r in ROWS]
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8-sig") as f:
+        f.write("\n".join(lines) + "\n")
+    root, flat_path = os.path.join(scratch, "star"), os.path.join(scratch, "flat")
+    counts = {r.table_name: r.row_count for r in loads.run_etl(spark, path, root, flat_path=flat_path).collect()}
+    assert counts == {"dim_student": 3, "dim_instructor": 2, "dim_course_offering": 3, "dim_time": 6,
+                      "fact_subscription": 5}
+    loads.register_tables(spark, TableSet(spark, root), "school_star")
+    assert spark.sql("SELECT count(*) FROM school_star.fact_subscription").first()[0] == 5
+    from cohortstar.sources import csv as csv_io
+    assert csv_io.read_written_csv(spark, flat_path, loads.FLAT_SCHEMA).count() == 5
