@@ -47,7 +47,7 @@ def parse_percent(c: Column | str, on_junk: str = "error") -> Column:
     """``'45%'`` to 0.45: null gives 0.0, all trailing ``%`` are dropped, no clamping.
 
     Bare numbers are read as percentages too. Text that is not a number fails
-    the job when ``on_junk='error'`` (the export's contract) or becomes null
+    the job when ``on_junk='error'`` (the export's rule) or becomes null
     with ``on_junk='null'``.
     """
     c = _col(c)

@@ -45,7 +45,7 @@ def features(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**cats, **nums})
 
 
-def completion_pipeline() -> Pipeline:
+def completion_estimator() -> Pipeline:
     cat_cols = [f"c_{c}" for c in CATEGORICAL]
     idx_cols = [f"i_{c}" for c in CATEGORICAL]
     vec_cols = [f"v_{c}" for c in CATEGORICAL]
@@ -63,6 +63,6 @@ def predict_completion(raw: DataFrame, test_every: int = 5) -> DataFrame:
     """``(_row, probability)`` for held-out lines (``_row`` divisible by ``test_every``)."""
     data = features(labelled_lines(raw))
     held_out = (F.col("_row") % F.lit(test_every)) == 0
-    fitted = completion_pipeline().fit(data.where(~held_out))
+    fitted = completion_estimator().fit(data.where(~held_out))
     scored = fitted.transform(data.where(held_out))
     return scored.select("_row", vector_to_array("probability")[1].alias("probability"))
