@@ -329,6 +329,11 @@ def instructor_sessions_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     return g.instructor_sessions_monthly(tables.class_sessions(spark, data_dir))
 
 
+def module_attendance_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid attendees per module and week of the session."""
+    return g.module_attendance_weekly(tables.class_sessions(spark, data_dir), _attended(spark, data_dir))
+
+
 def monthly_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.monthly_active_learners(_scans(spark, data_dir), tables.student_roster(spark, data_dir))
 

@@ -225,6 +225,21 @@ def instructor_name_variants(sessions: DataFrame) -> DataFrame:
             .where(F.size("variants") > 1))
 
 
+def module_attendance_weekly(sessions: DataFrame, attended: DataFrame) -> DataFrame:
+    """Participation trend per module: distinct valid attendees per week of the session date.
+
+    One row per (module text, Monday of the week) with at least one ATTENDED
+    edge into a session of that module held that week; sessions without a
+    module or a date are left out.
+    """
+    placed = (sessions.where(F.col("module").isNotNull() & F.col("date").isNotNull())
+              .select(F.col("session_id").alias("dst"), "module",
+                      F.trunc("date", "week").alias("week_start")))
+    weekly = lookup(attended, placed, ["dst"], ["module", "week_start"], how="inner",
+                    null_safe=False, salt_by=["src", "dst"])
+    return weekly.groupBy("module", "week_start").agg(F.count_distinct("src").alias("attendees"))
+
+
 def instructor_sessions_monthly(sessions: DataFrame) -> DataFrame:
     """Sessions taught per instructor text and calendar month."""
     return (sessions.where(F.col("instructor").isNotNull() & F.col("date").isNotNull())
