@@ -4,9 +4,10 @@ A lookup joins a large table to a dimension. When the dimension's row count is
 within ``max_broadcast_rows`` it is broadcast, so the large side is never
 shuffled and a hot key costs nothing extra. Beyond that bound the join is a
 shuffle join; keys of the large side holding more than ``hot_key_rows`` rows are
-salted: their rows spread over ``salts`` sub-keys by a hash of stable columns,
-and the matching dimension rows are copied once per sub-key. Salts come from a
-hash of the row, not a random number, so a recomputed task gives the same rows.
+salted: their rows spread over at least ``salts`` sub-keys, and over more for
+bigger keys so that no sub-key holds more than ``hot_key_rows`` rows; the
+matching dimension rows are copied once per sub-key. Salts come from a hash of
+stable columns, not a random number, so a recomputed task gives the same rows.
 """
 
 from __future__ import annotations
@@ -81,26 +82,29 @@ def _salted_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
                  null_safe: bool, salt_by: Sequence[str] | None, hot_key_rows: int,
                  salts: int) -> DataFrame:
     lkeys = [lk for lk, _ in pairs]
+    sub_keys = F.greatest(F.lit(salts), F.ceil(F.col("count") / F.lit(hot_key_rows))).cast("int")
+    # Hot keys and their number of sub-keys: at most rows / hot_key_rows entries.
     hot = (left.groupBy(*lkeys).count().where(F.col("count") > hot_key_rows)
            .select(*[F.col(lk).alias(f"_hk{i}") for i, lk in enumerate(lkeys)],
-                   F.lit(True).alias("_hot")))
-    # The hot-key list has at most (rows / hot_key_rows) entries.
+                   sub_keys.alias("_nsalt")))
     hot_pairs_l = [(lk, f"_hk{i}") for i, lk in enumerate(lkeys)]
     hot_b = F.broadcast(hot)
     flagged = left.join(hot_b, _key_condition(left, hot_b, hot_pairs_l, True), "left")
     salt_src = F.xxhash64(*[F.col(c) for c in (salt_by or left.columns)])
-    flagged = (flagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_src, F.lit(salts)))
-                                  .otherwise(F.lit(0)))
-               .drop(*[h for _, h in hot_pairs_l], "_hot"))
+    flagged = (flagged.withColumn("_salt", F.when(F.col("_nsalt").isNotNull(),
+                                                  F.pmod(salt_src, F.col("_nsalt")))
+                                  .otherwise(F.lit(0).cast("bigint")))
+               .drop(*[h for _, h in hot_pairs_l], "_nsalt"))
 
     hot_r = hot.select(*[F.col(f"_hk{i}").alias(rk) for i, (_, rk) in enumerate(pairs)],
-                       F.col("_hot"))
+                       F.col("_nsalt"))
     hot_rb = F.broadcast(hot_r)
     rflag = right.join(hot_rb, _key_condition(right, hot_rb, [(rk, rk) for _, rk in pairs], True),
                        "left").drop(*[hot_rb[rk] for _, rk in pairs])
-    rsalted = (rflag.withColumn("_salt", F.explode(
-        F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-        .drop("_hot"))
+    copies = F.when(F.col("_nsalt").isNotNull(),
+                    F.sequence(F.lit(0).cast("bigint"), (F.col("_nsalt") - 1).cast("bigint"))) \
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    rsalted = rflag.withColumn("_salt", F.explode(copies)).drop("_nsalt")
     cond = _key_condition(flagged, rsalted, pairs, null_safe) & (flagged["_salt"] == rsalted["_salt"])
     return flagged.join(rsalted, cond, how).drop(flagged["_salt"]).drop(rsalted["_salt"])
 

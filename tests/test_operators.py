@@ -95,3 +95,13 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
     got = {(r.label, r.id): r.component_id for r in g.attendance_components(df, persist=False).collect()}
     assert got == _brute_components(edges)
+
+
+def test_salted_lookup_splits_big_hot_keys_by_size(spark):
+    left = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i % 7}") for i in range(3000)],
+                                 "id bigint, key string")
+    right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "key string, val int")
+    wide = lookup(left, right, ["key"], ["val"], how="left", salt_by=["id"])
+    salted = lookup(left, right, ["key"], ["val"], how="left", salt_by=["id"],
+                    max_broadcast_rows=0, hot_key_rows=100, salts=2)
+    assert _lookup_rows(salted) == _lookup_rows(wide)
