@@ -23,9 +23,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-")
-    session = build_session("local[4]", app_name="cohortstar-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints"})
+    # The session's own spark.checkpoint.dir is used; build_session picks a
+    # scratch folder only when none is configured.
+    session = build_session("local[4]", app_name="cohortstar-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
