@@ -258,7 +258,7 @@ def monthly_active_learners(scans: DataFrame, roster: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def attendance_components(attended: DataFrame, max_iterations: int = 100,
+def attendance_components(attended: DataFrame, max_iterations: int = 1000,
                           persist: bool = True) -> DataFrame:
     """Connected components of the bipartite student-session graph.
 
@@ -266,7 +266,8 @@ def attendance_components(attended: DataFrame, max_iterations: int = 100,
     it. Labels propagate by alternating min-aggregations over the edges
     (student -> session -> student), then each student's label jumps to its
     label's label, which halves long chains. Labels are checkpointed every
-    round so lineage stays one round deep; the loop stops when no label moves.
+    round so lineage stays one round deep; the loop stops when no label moves,
+    and fails rather than return unfinished labels after ``max_iterations``.
     """
     keep = materialize if persist else (lambda df: df)
     edges = keep(attended.select("src", "dst").distinct())
@@ -275,7 +276,7 @@ def attendance_components(attended: DataFrame, max_iterations: int = 100,
     for _ in range(max_iterations):
         via = lookup(edges, student, {"src": "id"}, {"slabel": "label"}, how="inner",
                      null_safe=False, salt_by=["src", "dst"])
-        session = via.groupBy(F.col("dst").alias("id")).agg(F.min("slabel").alias("label"))
+        session = keep(via.groupBy(F.col("dst").alias("id")).agg(F.min("slabel").alias("label")))
         back = lookup(edges, session, {"dst": "id"}, {"tlabel": "label"}, how="inner",
                       null_safe=False, salt_by=["src", "dst"])
         proposed = back.groupBy(F.col("src").alias("id")).agg(F.min("tlabel").alias("label"))
@@ -288,6 +289,8 @@ def attendance_components(attended: DataFrame, max_iterations: int = 100,
         student = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     via = lookup(edges, student, {"src": "id"}, {"slabel": "label"}, how="inner",
                  null_safe=False, salt_by=["src", "dst"])
     session = via.groupBy(F.col("dst").alias("id")).agg(F.min("slabel").alias("component_id"))

@@ -93,7 +93,7 @@ def test_components_match_union_find(spark):
     edges = {(i, 1000 + i) for i in range(40)} | {(i + 1, 1000 + i) for i in range(40)}
     edges |= {(rng.randint(100, 300), rng.randint(2000, 2100)) for _ in range(300)}
     df = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
-    got = {(r.label, r.id): r.component_id for r in g.attendance_components(df, persist=False).collect()}
+    got = {(r.label, r.id): r.component_id for r in g.attendance_components(df).collect()}
     assert got == _brute_components(edges)
 
 
