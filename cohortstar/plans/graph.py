@@ -258,41 +258,56 @@ def monthly_active_learners(scans: DataFrame, roster: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def attendance_components(attended: DataFrame, max_iterations: int = 1000,
-                          persist: bool = True) -> DataFrame:
+def _vertex(kind: int, col: str):
+    """A vertex as (kind, id): students (kind 0) sort before sessions (kind 1)."""
+    return F.struct(F.lit(kind).alias("k"), F.col(col).alias("i"))
+
+
+def _star_step(edges: DataFrame, large: bool) -> DataFrame:
+    """One large-star or small-star step over an undirected edge set ``(a, b)``.
+
+    Large-star links every neighbour above a vertex to the smallest vertex of
+    its closed neighbourhood; small-star links every vertex and its lower
+    neighbours to the smallest of them. Self-loops are dropped.
+    """
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    if large:
+        low = both.groupBy("a").agg(F.min("b").alias("m"))
+        movers = both.where(F.col("b") > F.col("a"))
+        linked = lookup(movers, low, ["a"], ["m"], how="inner", null_safe=False, salt_by=["a", "b"])
+        out = linked.select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+    else:
+        lower = both.where(F.col("b") <= F.col("a"))
+        low = lower.groupBy("a").agg(F.min("b").alias("m"))
+        linked = lookup(lower, low, ["a"], ["m"], how="inner", null_safe=False, salt_by=["a", "b"])
+        out = linked.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).unionByName(
+            low.select("a", F.least("a", "m").alias("b")))
+    return out.where(F.col("a") != F.col("b")).distinct()
+
+
+def attendance_components(attended: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Connected components of the bipartite student-session graph.
 
     Each vertex touching an edge gets the smallest student id reachable from
-    it. Labels propagate by alternating min-aggregations over the edges
-    (student -> session -> student), then each student's label jumps to its
-    label's label, which halves long chains. Labels are checkpointed every
-    round so lineage stays one round deep; the loop stops when no label moves,
-    and fails rather than return unfinished labels after ``max_iterations``.
+    it. The edge set is rewritten by alternating large-star and small-star
+    steps until it stops changing; it then forms one star per component around
+    the component's smallest vertex, which is its smallest student because
+    students sort before sessions. The number of rounds grows with the
+    logarithm of the component size, not with its diameter, and every round
+    is written to the checkpoint folder so lineage stays one round deep. The
+    loop fails rather than return unfinished labels after ``max_iterations``.
     """
-    keep = materialize if persist else (lambda df: df)
-    edges = keep(attended.select("src", "dst").distinct())
-    student = keep(edges.select(F.col("src").alias("id")).distinct()
-                   .withColumn("label", F.col("id")))
+    edges = materialize(attended.select(_vertex(0, "src").alias("a"), _vertex(1, "dst").alias("b")).distinct())
     for _ in range(max_iterations):
-        via = lookup(edges, student, {"src": "id"}, {"slabel": "label"}, how="inner",
-                     null_safe=False, salt_by=["src", "dst"])
-        session = keep(via.groupBy(F.col("dst").alias("id")).agg(F.min("slabel").alias("label")))
-        back = lookup(edges, session, {"dst": "id"}, {"tlabel": "label"}, how="inner",
-                      null_safe=False, salt_by=["src", "dst"])
-        proposed = back.groupBy(F.col("src").alias("id")).agg(F.min("tlabel").alias("label"))
-        jumped = (proposed.alias("p").join(proposed.alias("q"), F.col("p.label") == F.col("q.id"), "left")
-                  .select(F.col("p.id").alias("id"),
-                          F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label")))
-        updated = keep(jumped)
-        changed = (updated.alias("n").join(student.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        student = updated
-        if changed == 0:
+        nxt = materialize(_star_step(_star_step(edges, large=True), large=False))
+        same = (nxt.exceptAll(edges).limit(1).count() == 0
+                and edges.exceptAll(nxt).limit(1).count() == 0)
+        edges = nxt
+        if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    via = lookup(edges, student, {"src": "id"}, {"slabel": "label"}, how="inner",
-                 null_safe=False, salt_by=["src", "dst"])
-    session = via.groupBy(F.col("dst").alias("id")).agg(F.min("slabel").alias("component_id"))
-    return (student.select(F.lit("Student").alias("label"), "id", F.col("label").alias("component_id"))
-            .unionByName(session.select(F.lit("Session").alias("label"), "id", "component_id")))
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
+    return labels.select(F.when(F.col("a.k") == 0, F.lit("Student")).otherwise(F.lit("Session")).alias("label"),
+                         F.col("a.i").alias("id"), F.col("root.i").alias("component_id"))

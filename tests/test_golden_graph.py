@@ -53,7 +53,7 @@ def test_graph_queries(tables):
     assert _rows(g.attendees_per_session(sessions, attended)) == [(10, D1, 2), (11, D2, 1), (12, D3, 0)]
     profile = {r.student_id: tuple(r)[2:] for r in g.student_attendance_profile(roster, sessions, attended).collect()}
     assert profile[1] == (1, 1, D1, D1) and profile[5] == (0, 0, None, None)
-    components = _rows(g.attendance_components(attended, persist=False))
+    components = _rows(g.attendance_components(attended))
     assert components == [("Session", 10, 1), ("Session", 11, 3), ("Student", 1, 1), ("Student", 2, 1),
                           ("Student", 3, 3)]
 
