@@ -258,11 +258,6 @@ def monthly_active_learners(scans: DataFrame, roster: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def _vertex(kind: int, col: str):
-    """A vertex as (kind, id): students (kind 0) sort before sessions (kind 1)."""
-    return F.struct(F.lit(kind).alias("k"), F.col(col).alias("i"))
-
-
 def _star_step(edges: DataFrame, large: bool) -> DataFrame:
     """One large-star or small-star step over an undirected edge set ``(a, b)``.
 
@@ -289,25 +284,35 @@ def attendance_components(attended: DataFrame, max_iterations: int = 1000) -> Da
     """Connected components of the bipartite student-session graph.
 
     Each vertex touching an edge gets the smallest student id reachable from
-    it. The edge set is rewritten by alternating large-star and small-star
-    steps until it stops changing; it then forms one star per component around
-    the component's smallest vertex, which is its smallest student because
-    students sort before sessions. The number of rounds grows with the
-    logarithm of the component size, not with its diameter, and every round
-    is written to the checkpoint folder so lineage stays one round deep. The
+    it. Every session is first contracted into a star around its smallest
+    student, which keeps connectivity and leaves a graph of students only (a
+    session with a large share of the scans becomes one star at once). That
+    graph is rewritten by alternating large-star and small-star steps until
+    it stops changing; it then forms one star per component around the
+    component's smallest student. The number of rounds grows with the
+    logarithm of the component size, not with its diameter; every round is
+    written to the checkpoint folder so lineage stays one round deep, and the
     loop fails rather than return unfinished labels after ``max_iterations``.
     """
-    edges = materialize(attended.select(_vertex(0, "src").alias("a"), _vertex(1, "dst").alias("b")).distinct())
+    edges = materialize(attended.select("src", "dst").distinct())
+    anchor = materialize(edges.groupBy("dst").agg(F.min("src").alias("m")))
+    linked = lookup(edges, anchor, ["dst"], ["m"], how="inner", null_safe=False, salt_by=["src", "dst"])
+    graph = materialize(linked.select(F.col("src").alias("a"), F.col("m").alias("b"))
+                        .where(F.col("a") != F.col("b")).distinct())
     for _ in range(max_iterations):
-        nxt = materialize(_star_step(_star_step(edges, large=True), large=False))
-        same = (nxt.exceptAll(edges).limit(1).count() == 0
-                and edges.exceptAll(nxt).limit(1).count() == 0)
-        edges = nxt
+        nxt = materialize(_star_step(_star_step(graph, large=True), large=False))
+        same = (nxt.count() == graph.count() and nxt.exceptAll(graph).limit(1).count() == 0)
+        graph = nxt
         if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
-    return labels.select(F.when(F.col("a.k") == 0, F.lit("Student")).otherwise(F.lit("Session")).alias("label"),
-                         F.col("a.i").alias("id"), F.col("root.i").alias("component_id"))
+    both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    roots = both.groupBy(F.col("a").alias("src")).agg(F.least(F.col("a"), F.min("b")).alias("root"))
+    students = (edges.select("src").distinct().join(roots, "src", "left")
+                .select(F.col("src").alias("id"), F.coalesce("root", "src").alias("component_id")))
+    sessions = lookup(anchor, students, {"m": "id"}, {"component_id": "component_id"}, how="inner",
+                      null_safe=False, salt_by=["dst"])
+    return (students.select(F.lit("Student").alias("label"), "id", "component_id")
+            .unionByName(sessions.select(F.lit("Session").alias("label"), F.col("dst").alias("id"),
+                                         "component_id")))
