@@ -64,10 +64,12 @@ class TableSet:
         log = read_parquet_or_none(self.spark, self._log, self.LOG_SCHEMA)
         if log is None:
             return []
-        # One row per committed load: a handful of rows, brought to the driver.
-        rows = sorted((r["version"], r["kind"]) for r in log.select("version", "kind").collect())
-        start = max((i for i, (_, kind) in enumerate(rows) if kind == "replace"), default=None)
-        return [] if start is None else [v for v, _ in rows[start:]]
+        # One row per committed load: a handful of rows, brought to the driver, in commit order.
+        rows = [(r["committed_at"], r["version"], r["kind"])
+                for r in log.select("committed_at", "version", "kind").collect()]
+        rows.sort(key=lambda r: (r[0], r[1]))
+        start = max((i for i, (_, _, kind) in enumerate(rows) if kind == "replace"), default=None)
+        return [] if start is None else [v for _, v, _ in rows[start:]]
 
     def current_version(self) -> str | None:
         versions = self.versions_in_force()
@@ -83,7 +85,8 @@ class TableSet:
         return self.spark.read.parquet(*self.table_paths(name))
 
     def _write(self, tables: Mapping[str, DataFrame], kind: str) -> str:
-        version = f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        # Sortable by creation time down to the nanosecond, unique across writers.
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{name}")
         commit = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(kind).alias("kind"),

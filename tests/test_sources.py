@@ -86,3 +86,13 @@ def test_append_missing_is_idempotent(spark, scratch):
     append_missing(spark, path, rows, ("src", "dst"))
     append_missing(spark, path, rows, ("src", "dst"))
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 2), (3, 4)]
+
+
+def test_table_set_keeps_commit_order_within_a_second(spark, scratch):
+    store = TableSet(spark, os.path.join(scratch, "fast"))
+    store.replace({"t": spark.range(2)})
+    for _ in range(3):
+        store.append({"t": spark.range(1)})
+    assert store.read("t").count() == 5
+    store.replace({"t": spark.range(1)})
+    assert store.read("t").count() == 1
