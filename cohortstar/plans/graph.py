@@ -155,8 +155,9 @@ def sessions_of_student(roster: DataFrame, scans: DataFrame, sessions: DataFrame
     named = roster.where(F.col("name") == F.lit(name)).select("student_id")
     mine = lookup(scans, named, ["student_id"], [], how="left_semi", null_safe=False,
                   salt_by=scans.columns)
-    return lookup(mine.select("session_id"), sessions, ["session_id"], ["date"], how="inner",
-                  null_safe=False).select("session_id", "date")
+    # Salting by the whole scan (not the session key alone) lets a hot session spread over tasks.
+    return lookup(mine, sessions, ["session_id"], ["date"], how="inner", null_safe=False,
+                  salt_by=mine.columns).select("session_id", "date")
 
 
 def top_students(roster: DataFrame, scans: DataFrame, k: int = 3) -> DataFrame:

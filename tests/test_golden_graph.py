@@ -65,3 +65,23 @@ def test_rerunning_a_merge_adds_nothing(tables):
     merged = g.merge_edges(existing, attended)
     assert _rows(merged) == _rows(attended)
     assert g.new_edges(merged, attended).count() == 0
+
+
+def test_scan_queries_with_salted_lookups(tables):
+    """The same answers when every lookup takes the salted shuffle path.
+
+    The lookup defaults are swapped for a zero broadcast bound and a one-row
+    hot-key threshold, so every key is salted over four sub-keys.
+    """
+    from cohortstar.operators import joins
+
+    roster, sessions, scans = tables
+    defaults = joins.lookup.__defaults__
+    joins.lookup.__defaults__ = (*defaults[:-3], 0, 1, 4)
+    try:
+        assert _rows(g.sessions_of_student(roster, scans, sessions)) == [(10, D1), (10, D1), (11, D2)]
+        assert _rows(g.unique_students_per_module(sessions, scans)) == [("SQL", 4)]
+        assert _rows(g.students_without_attendance(roster, scans)) == [("Dee", 4), ("Eli", 5)]
+        assert _rows(g.edges_attended(scans, roster, sessions)) == [(1, 10), (2, 10), (3, 11)]
+    finally:
+        joins.lookup.__defaults__ = defaults
