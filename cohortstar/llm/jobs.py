@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortstar.llm import substring_dedup, suffix_dedup
+from cohortstar.llm import simhash_dedup, substring_dedup, suffix_dedup
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 35-word passages that occur twice."""
     return substring_dedup.repeated_words_report(table(spark, data_dir, "documents"), length=35)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_dedup.near_duplicate_report(table(spark, data_dir, "documents"), shingle=4, distance=4)

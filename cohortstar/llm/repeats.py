@@ -15,9 +15,10 @@ blocks:
   longer, down to single windows. One block of each repeated span stays in, so
   that the others still meet its windows.
 
-Every decision is a count per digest with partial aggregation, and every join on
-a digest is a plain equi-join that Spark can split when it is skewed: a passage
-in a third of all documents needs no group in one place. Decisions rest on two
+Every decision is a count per digest with partial aggregation. The counts are
+stored before they are joined back, which leaves plain equi-joins that Spark
+splits when a digest is frequent: a passage in a third of all documents needs no
+group in one place. Decisions rest on two
 64-bit digests of overlapping content.
 """
 
@@ -114,14 +115,16 @@ def _block_rows(docs: DataFrame, to_symbols: Symbols, length: int, width: int) -
 def _decide(blocks: DataFrame, last: bool) -> DataFrame:
     """Blocks with a repeated core, with ``covered`` (all windows repeat) and ``open`` (look closer)."""
     if last:
-        twice = blocks.groupBy("core", "span").count().where("count > 1").select("core", "span")
+        twice = stored(blocks.groupBy("core", "span").count().where("count > 1").select("core", "span"), "twice")
         return stored(blocks.join(twice, ["core", "span"]).select(
             "doc_id", "lo", "hi", "anchor", F.lit(True).alias("covered"), F.lit(False).alias("open")), "windows")
-    cores = (blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
-             .where("n > 1").select("core", (F.col("a") == F.col("b")).alias("same")))
+    cores = stored(
+        blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
+        .where("n > 1").select("core", (F.col("a") == F.col("b")).alias("same")), "cores")
     met = stored(blocks.join(cores, "core"), "blocks")
     mixed = met.where(~F.col("same"))
-    spans = mixed.groupBy("core", "span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "lo")).alias("one"))
+    spans = stored(mixed.groupBy("core", "span").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "lo")).alias("one")), "spans")
     judged = mixed.join(spans, ["core", "span"]).select(
         "doc_id", "lo", "hi", "anchor", (F.col("n") > 1).alias("covered"),
         (F.struct("doc_id", "lo") == F.col("one")).alias("open"))

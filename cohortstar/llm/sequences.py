@@ -128,3 +128,78 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     ahead = np.minimum.accumulate(rows, axis=1).ravel()
     behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     return (np.minimum(behind[:n], ahead[width - 1:width - 1 + n]) & U(0xFFFFFFFF)).astype(np.int64)
+
+
+def shingle_bounds(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word shingles of ``texts``, with the words of a text joined by single spaces.
+
+    Returns the joined bytes, start and length of each shingle, and the offset
+    of each text's shingles. A text of fewer words is one shingle of all of them.
+    """
+    joined = np.frombuffer(b"".join(texts), np.uint8)
+    starts, ends, at = word_bounds(joined, layout(np.fromiter(map(len, texts), np.int64, len(texts))))
+    keep = ~SPACE[joined]
+    gap = ends[(ends < len(joined))]
+    gap = gap[SPACE[joined[gap]]]
+    keep[gap] = True
+    place = layout(keep)
+    plain = joined[keep]
+    plain[place[gap]] = 0x20
+    words = np.diff(at)
+    counts = np.where(words > 0, np.maximum(words - size + 1, 1), 0)
+    offsets = layout(counts)
+    text = np.repeat(np.arange(len(texts)), counts)
+    first = at[text] + np.arange(len(text)) - offsets[text]
+    last = np.minimum(first + size, at[text + 1]) - 1
+    begin = place[starts[first]]
+    return plain, begin, place[ends[last] - 1] + 1 - begin, offsets
+
+
+P1, P2, P3, P4, P5 = (U(x) for x in (11400714785074694791, 14029467366897019727, 1609587929392839161,
+                                     9650029242287828579, 2870177450012600261))
+
+
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << U(bits)) | (x >> U(64 - bits))
+
+
+def xxh64(data: np.ndarray, start: np.ndarray, length: np.ndarray, seed: int = 42) -> np.ndarray:
+    """XXH64 of many stretches of ``data`` at once."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray((len(data) + 1,), "<u8", buffer=padded, strides=(1,))
+    four = np.ndarray((len(data) + 1,), "<u4", buffer=padded, strides=(1,))
+    seed = np.full(1, seed, U)
+    at, left = start.copy(), length.copy()
+    out = np.full(len(start), seed + P5, U)
+    wide = np.flatnonzero(length >= 32)
+    if len(wide):
+        lanes = [np.repeat(seed + x, len(wide)) for x in (P1 + P2, P2, U(0), np.zeros(1, U) - P1)]
+        live = np.arange(len(wide))
+        while len(live):
+            where = at[wide[live]]
+            for k, lane in enumerate(lanes):
+                lane[live] = _turn(lane[live] + eight[where + 8 * k] * P2, 31) * P1
+            at[wide[live]] += 32
+            left[wide[live]] -= 32
+            live = live[left[wide[live]] >= 32]
+        total = sum(_turn(lane, r) for lane, r in zip(lanes, (1, 7, 12, 18), strict=True))
+        for lane in lanes:
+            total = (total ^ (_turn(lane * P2, 31) * P1)) * P1 + P4
+        out[wide] = total
+    out += length.astype(U)
+    for size in (8, 4, 1):
+        live = np.flatnonzero(left >= size)
+        while len(live):
+            where = at[live]
+            if size == 8:
+                out[live] = _turn(out[live] ^ (_turn(eight[where] * P2, 31) * P1), 27) * P1 + P4
+            elif size == 4:
+                out[live] = _turn(out[live] ^ (four[where].astype(U) * P1), 23) * P2 + P3
+            else:
+                out[live] = _turn(out[live] ^ (padded[where].astype(U) * P5), 11) * P1
+            at[live] += size
+            left[live] -= size
+            live = live[left[live] >= size]
+    out = (out ^ (out >> U(33))) * P2
+    out = (out ^ (out >> U(29))) * P3
+    return out ^ (out >> U(32))
