@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortstar.llm import simhash_dedup, substring_dedup, suffix_dedup
+from cohortstar.llm import decontamination, simhash_dedup, substring_dedup, suffix_dedup, topk_search, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,20 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_dedup.near_duplicate_report(table(spark, data_dir, "documents"), shingle=4, distance=4)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    vectors = topk_search.whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=1024)
+    return topk_search.top_k(vectors, vectors.where(F.col("id") % 100 == 0), k=10)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with up to five percent of their characters edited."""
+    return decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), error_share=0.05)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its archive record gives it back."""
+    index = warc.write_archives(table(spark, data_dir, "pages"), least_bytes=0)
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
