@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortstar.llm import decontamination, simhash_dedup, substring_dedup, suffix_dedup, topk_search, warc
+from cohortstar.llm import (
+    decontamination,
+    language_id,
+    packing,
+    simhash_dedup,
+    substring_dedup,
+    suffix_dedup,
+    topk_search,
+    warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +53,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its archive record gives it back."""
     index = warc.write_archives(table(spark, data_dir, "pages"), least_bytes=0)
     return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of 1,024; the tokenizer is the one in the folder TOKENIZER_DIR names."""
+    return packing.pack(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from three quarters of them."""
+    docs = table(spark, data_dir, "documents").withColumn(
+        "held_out", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2)
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
