@@ -23,6 +23,8 @@ from cohortstar.llm.sequences import U, chunks, layout, mix
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
+# Shares of a text's n-grams are far below one; this brings the weights to a size that few steps can learn.
+SCALE = 30.0
 
 
 @cache
@@ -157,7 +159,7 @@ def fit(docs: DataFrame, per_language: int = 800) -> Model:
     if not languages:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     n, spread = document_frequencies(known)
-    rarity = np.log((n + 1) / (spread + 1)) + 1
+    rarity = SCALE * (np.log((n + 1) / (spread + 1)) + 1)
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))))
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)
 
