@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortstar.llm import (
     decontamination,
+    html_extraction,
     language_id,
     packing,
     simhash_dedup,
@@ -66,3 +67,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2)
     model = language_id.fit(docs.where(~F.col("held_out")))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extraction.main_text(table(spark, data_dir, "pages"))

@@ -181,8 +181,8 @@ def fit(docs: DataFrame, per_language: int = 800) -> Model:
         if len(at):
             rows.append((languages.index(lang.as_py()), np.append(at, BUCKETS), np.append(counts / counts.sum() * rarity[at], 1.0)))
     rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tolist()))
-    held, taught = rows[::5], [r for i, r in enumerate(rows) if i % 5]
-    w = follow_the_leader(taught or rows, len(languages))
+    held, taught = rows[4::5], [r for i, r in enumerate(rows) if i % 5 != 4]
+    w = follow_the_leader(taught, len(languages))
     margins = [(label, value @ w[at]) for label, at, value in held or rows]
     grid = np.geomspace(0.02, 10, 60)
     loss = [sum(-np.log(max(softmax(m / t)[label], 1e-12)) for label, m in margins) for t in grid]
