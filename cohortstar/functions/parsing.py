@@ -34,13 +34,12 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> C
     """Text to ``timestamp_ntz``, trying each layout per row; unreadable text gives null.
 
     The whole text must match a layout (no surrounding blanks) and name a real
-    calendar date. Parsing happens in the session zone and is converted back
-    with the same zone, so wall-clock values are kept as written.
+    calendar date. Texts are read as UTC and placed on the zone-free time line by
+    their distance from 1970, so neither the session's nor the machine's zone matters.
     """
-    c = _col(c)
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    first = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return first.cast("timestamp_ntz")
+    text = F.concat(_col(c), F.lit("Z"))
+    instant = F.coalesce(*[F.try_to_timestamp(text, F.lit(f"{layout}X")) for layout in formats])
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_percent(c: Column | str, on_junk: str = "error") -> Column:

@@ -1,22 +1,19 @@
-"""Projections, column checks and null filters."""
+"""Checks of a table's columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def require_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Return ``df`` unchanged, or raise ``ValueError`` naming every missing column.
+def require_columns(df: DataFrame, cols: Sequence[str], table: str = "input") -> DataFrame:
+    """Return ``df``, or raise ``ValueError`` with what ``table`` lacks and what it has.
 
-    The check is case-sensitive, whatever the session's resolution setting.
+    Names must match to the letter, whatever the session's resolution setting.
     """
-    present = set(df.columns)
-    missing = [c for c in cols if c not in present]
-    if missing:
-        raise ValueError(f"Missing required columns: {', '.join(missing)}")
+    if absent := sorted({*cols}.difference(df.columns)):
+        raise ValueError(f"{table} has no {', '.join(absent)}; its columns are {', '.join(df.columns)}")
     return df
 
 
@@ -27,23 +24,3 @@ def column_report(df: DataFrame, expected: Sequence[str], required: Iterable[str
     rows = [(c, c in present, c in required) for c in expected]
     return df.sparkSession.createDataFrame(
         rows, "column_name string, present boolean, required boolean")
-
-
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select, rename and order columns: ``{output_name: source column or expression}``."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name)
-                       for name, src in mapping.items()])
-
-
-def select_existing(df: DataFrame, order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
-    """Drop ``drop`` and keep the columns of ``order`` that exist, in that order."""
-    present = set(df.columns) - set(drop)
-    return df.select(*[F.col(c) for c in order if c in present])
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where every column of ``cols`` is non-null."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

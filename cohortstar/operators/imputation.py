@@ -12,6 +12,7 @@ pass instead.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +51,13 @@ def fill_values(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace nulls of each named column with its fill value (a literal or ``None``)."""
+    """Replace nulls of each named column with its fill value (a literal or ``None``).
+
+    Instants travel as text, which no time zone can shift.
+    """
+    plain = {c: v.isoformat(sep=" ") if isinstance(v, datetime) else v for c, v in values.items()}
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType))
-                           for c, v in values.items() if v is not None})
+                           for c, v in plain.items() if v is not None})
 
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -65,9 +70,3 @@ def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls with the most frequent value, the lowest on ties."""
     row = fill_values(df, {c: mode_expr(c) for c in cols}).first()
     return fill_nulls(df, {c: row[c] for c in cols})
-
-
-def impute_median_timestamp(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill null instants with the column's median instant."""
-    row = fill_values(df, {c: median_timestamp_expr(c) for c in cols}).first()
-    return fill_nulls(df, {c: row[c] for c in cols})

@@ -1,125 +1,49 @@
-"""Dimension lookups with a size-checked broadcast and a salted fallback.
+"""Dimension lookups as plain equi-joins.
 
-A lookup joins a large table to a dimension. When the dimension's row count is
-within ``max_broadcast_rows`` it is broadcast, so the large side is never
-shuffled and a hot key costs nothing extra. Beyond that bound the join is a
-shuffle join; keys of the large side holding more than ``hot_key_rows`` rows are
-salted: their rows spread over at least ``salts`` sub-keys, and over more for
-bigger keys so that no sub-key holds more than ``hot_key_rows`` rows; the
-matching dimension rows are copied once per sub-key. Salts come from a hash of
-stable columns, not a random number, so a recomputed task gives the same rows.
+Spark broadcasts a dimension whose size in bytes is known to be small and
+shuffles a larger one; adaptive execution then splits the partitions of hot keys.
+The input of a lookup is therefore used once, however large the dimension is, and
+a chain of lookups grows by one join each.
 """
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-# A key of the large side with more rows than this is split over several tasks.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_SALTS = 64
-
-
-# Row-count checks already made, per DataFrame object: a dimension is counted
-# once however many lookups use it.
-_WITHIN: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
-
-
-def row_count_within(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    known = _WITHIN.setdefault(df, {})
-    if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
-
-
-def _key_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
-                   null_safe: bool):
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk]) if null_safe else (left[lk] == right[rk])
-        cond = c if cond is None else cond & c
-    return cond
-
 
 def lookup(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str, str],
-           take: Mapping[str, str] | Sequence[str], how: str = "left", null_safe: bool = True,
-           salt_by: Sequence[str] | None = None,
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-           hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+           take: Mapping[str, str] | Sequence[str], how: str = "left", null_safe: bool = True) -> DataFrame:
     """Equi-join ``left`` to ``right`` on key columns and add ``take`` columns of ``right``.
 
     ``on`` names the key columns (the same in both) or maps left to right names.
     ``take`` lists right columns to add, or maps output name to right column.
     With ``null_safe`` a null key matches a null key. Several matches give
-    several rows, as a relational join does. ``salt_by`` names left columns that
-    identify a row (for salting hot keys when ``right`` is too large to broadcast).
+    several rows, as a relational join does.
     """
-    pairs = list(on.items()) if isinstance(on, Mapping) else [(k, k) for k in on]
-    take_map = dict(take) if isinstance(take, Mapping) else {c: c for c in take}
-    rkeys = [f"_rk{i}" for i in range(len(pairs))]
-    slim = right.select(*[F.col(rk).alias(alias) for (_, rk), alias in zip(pairs, rkeys)],
-                        *[F.col(src).alias(f"_rv_{out}") for out, src in take_map.items()])
-    renamed = [(lk, alias) for (lk, _), alias in zip(pairs, rkeys)]
-
-    if row_count_within(right, max_broadcast_rows):
-        small = F.broadcast(slim)
-        joined = left.join(small, _key_condition(left, small, renamed, null_safe), how)
-    else:
-        joined = _salted_join(left, slim, renamed, how, null_safe, salt_by, hot_key_rows, salts)
-    out = joined.drop(*rkeys)
-    for name in take_map:
-        out = out.withColumnRenamed(f"_rv_{name}", name)
-    return out
-
-
-def _salted_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], how: str,
-                 null_safe: bool, salt_by: Sequence[str] | None, hot_key_rows: int,
-                 salts: int) -> DataFrame:
-    lkeys = [lk for lk, _ in pairs]
-    sub_keys = F.greatest(F.lit(salts), F.ceil(F.col("count") / F.lit(hot_key_rows))).cast("int")
-    # Hot keys and their number of sub-keys: at most rows / hot_key_rows entries.
-    hot = (left.groupBy(*lkeys).count().where(F.col("count") > hot_key_rows)
-           .select(*[F.col(lk).alias(f"_hk{i}") for i, lk in enumerate(lkeys)],
-                   sub_keys.alias("_nsalt")))
-    hot_pairs_l = [(lk, f"_hk{i}") for i, lk in enumerate(lkeys)]
-    hot_b = F.broadcast(hot)
-    flagged = left.join(hot_b, _key_condition(left, hot_b, hot_pairs_l, True), "left")
-    salt_src = F.xxhash64(*[F.col(c) for c in (salt_by or left.columns)])
-    flagged = (flagged.withColumn("_salt", F.when(F.col("_nsalt").isNotNull(),
-                                                  F.pmod(salt_src, F.col("_nsalt")))
-                                  .otherwise(F.lit(0).cast("bigint")))
-               .drop(*[h for _, h in hot_pairs_l], "_nsalt"))
-
-    hot_r = hot.select(*[F.col(f"_hk{i}").alias(rk) for i, (_, rk) in enumerate(pairs)],
-                       F.col("_nsalt"))
-    hot_rb = F.broadcast(hot_r)
-    rflag = right.join(hot_rb, _key_condition(right, hot_rb, [(rk, rk) for _, rk in pairs], True),
-                       "left").drop(*[hot_rb[rk] for _, rk in pairs])
-    copies = F.when(F.col("_nsalt").isNotNull(),
-                    F.sequence(F.lit(0).cast("bigint"), (F.col("_nsalt") - 1).cast("bigint"))) \
-        .otherwise(F.array(F.lit(0).cast("bigint")))
-    rsalted = rflag.withColumn("_salt", F.explode(copies)).drop("_nsalt")
-    cond = _key_condition(flagged, rsalted, pairs, null_safe) & (flagged["_salt"] == rsalted["_salt"])
-    return flagged.join(rsalted, cond, how).drop(flagged["_salt"]).drop(rsalted["_salt"])
+    pairs = on if isinstance(on, Mapping) else {k: k for k in on}
+    added = take if isinstance(take, Mapping) else {c: c for c in take}
+    keys = {f"_rk{i}": key for i, key in enumerate(pairs.values())}
+    slim = right.select(*[F.col(c).alias(k) for k, c in keys.items()],
+                        *[F.col(c).alias(f"_rv_{out}") for out, c in added.items()])
+    matches = [left[c].eqNullSafe(slim[k]) if null_safe else left[c] == slim[k] for c, k in zip(pairs, keys)]
+    joined = left.join(slim, reduce(lambda a, b: a & b, matches), how).drop(*keys)
+    return joined.withColumnsRenamed({f"_rv_{out}": out for out in added})
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str,
-                   rename: Mapping[str, str] | None = None, **kw) -> DataFrame:
+                   rename: Mapping[str, str] | None = None) -> DataFrame:
     """Left join on a surrogate key, adding the dimension's other columns, renamed per role.
 
     ``rename`` maps dimension column to output name and may include the key
     itself, in which case the fact's key column is expected under the new name.
     """
     rename = dict(rename or {})
-    fact_key = rename.get(key, key)
     take = {rename.get(c, c): c for c in dim.columns if c != key}
-    return lookup(fact, dim, {fact_key: key}, take, how="left", null_safe=False, **kw)
+    return lookup(fact, dim, {rename.get(key, key): key}, take, how="left", null_safe=False)
 
 
 def match_endpoints(edges: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame,
@@ -127,14 +51,8 @@ def match_endpoints(edges: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame
                     dst_key: str | None = None) -> DataFrame:
     """Keep edges whose two endpoints exist: two semi-joins on ordinary equality.
 
-    Each node table is broadcast within its size bound, else joined with hot
-    endpoints salted. Deduplicate ``edges`` first, so that a node repeated
-    across many raw records reaches the joins once per edge.
+    Deduplicate ``edges`` first, so that a node repeated across many raw records
+    reaches the joins once per edge.
     """
-    sk, dk = src_key or src, dst_key or dst
-    known_src = src_nodes.select(F.col(sk).alias("_ek")).where(F.col("_ek").isNotNull())
-    known_dst = dst_nodes.select(F.col(dk).alias("_ek")).where(F.col("_ek").isNotNull())
-    kept = lookup(edges, known_src, {src: "_ek"}, [], how="left_semi", null_safe=False,
-                  salt_by=[src, dst])
-    return lookup(kept, known_dst, {dst: "_ek"}, [], how="left_semi", null_safe=False,
-                  salt_by=[src, dst])
+    kept = lookup(edges, src_nodes, {src: src_key or src}, [], how="left_semi", null_safe=False)
+    return lookup(kept, dst_nodes, {dst: dst_key or dst}, [], how="left_semi", null_safe=False)

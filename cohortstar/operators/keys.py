@@ -1,11 +1,9 @@
 """Gap-free surrogate keys and first-appearance deduplication.
 
 A global ``row_number()`` would move every row into one task. Instead rows are
-split into buckets on the leading order column; each bucket is numbered by its
-own window (one task per bucket, at most ``bucket_width`` order values each),
-and the bucket's offset is the running total of the counts of the buckets before
-it. The offset table has one row per bucket, so its size is bounded by the key
-range divided by the bucket width and it can be broadcast safely.
+range-partitioned on the order columns, which samples the rows themselves and so
+balances the tasks, and stored in that order with their place in the partition.
+The rows of the partitions before it, one number per partition, complete a key.
 """
 
 from __future__ import annotations
@@ -15,39 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Order values per bucket; one bucket is numbered by one task.
-DEFAULT_BUCKET_WIDTH = 1 << 22
+from cohortstar.session import materialize
 
 
-def _cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def assign_surrogate_key(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``key`` numbering the rows 1..n without gaps in ``order``, which must be a total order.
 
-
-def assign_surrogate_key(df: DataFrame, key: str, order: Sequence[str | Column],
-                         bucket: Sequence[str | Column] | None = None,
-                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``key`` numbering the rows 1..n without gaps in ``order``.
-
-    ``order`` must be a total order; its first column must be integral unless
-    ``bucket`` gives the bucket columns explicitly (they must be consistent with
-    the order: every row of an earlier bucket sorts before every row of a later
-    one). The result does not depend on how ``df`` is partitioned.
+    ``df`` is computed once; the result does not depend on how it is partitioned.
     """
-    order_cols = _cols(order)
-    if bucket is None:
-        bucket_cols = [F.floor(order_cols[0] / F.lit(bucket_width)).alias("_kb0")]
-    else:
-        bucket_cols = [c.alias(f"_kb{i}") for i, c in enumerate(_cols(bucket))]
-    names = [f"_kb{i}" for i in range(len(bucket_cols))]
-    bucketed = df.select("*", *bucket_cols)
-    counts = bucketed.groupBy(*names).agg(F.count(F.lit(1)).alias("_kn"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*names, F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))
-    within = Window.partitionBy(*names).orderBy(*order_cols)
-    numbered = bucketed.withColumn("_krn", F.row_number().over(within))
-    return (numbered.join(F.broadcast(offsets), names)
-            .withColumn(key, (F.col("_koff") + F.col("_krn")).cast("bigint"))
-            .drop(*names, "_koff", "_krn"))
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    # The upper bits of a place name the partition, the lower 33 count its rows from 0.
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(key, number.cast("bigint")).drop("_part", "_place", "_before"))
 
 
 def distinct_first_seen(df: DataFrame, cols: Sequence[str], order: str = "_row",

@@ -51,8 +51,7 @@ def orphan_ids(scans: DataFrame, roster: DataFrame, sessions: DataFrame) -> Data
 def _flag_known(scans: DataFrame, known: DataFrame, col: str, key: str, flag: str) -> DataFrame:
     ids = known.select(F.col(key).alias("_id")).where(F.col("_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
-    return lookup(scans, ids, {col: "_id"}, {flag: "_known"}, how="left", null_safe=False,
-                  salt_by=scans.columns)
+    return lookup(scans, ids, {col: "_id"}, {flag: "_known"}, how="left", null_safe=False)
 
 
 def classify_scans(log: DataFrame, roster: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def teaching_summary(taught: DataFrame, belongs: DataFrame, attended: DataFrame)
         .join(belongs.select(F.col("src").alias("session"), F.col("dst").alias("module")), "session")
     modules = module_reach.groupBy("instructor").agg(F.count_distinct("module").alias("modules"))
     reach = lookup(attended, taught, {"dst": "src"}, {"instructor": "dst"}, how="inner",
-                   null_safe=False, salt_by=["src", "dst"])
+                   null_safe=False)
     students = reach.groupBy("instructor").agg(F.count_distinct("src").alias("students"))
     vertices = taught.select(F.col("dst").alias("instructor")).distinct()
     return (vertices
@@ -122,7 +122,7 @@ def module_coverage(taught: DataFrame, belongs: DataFrame, attended: DataFrame)
     attended_sessions = (member.join(attended_sessions_ids, "session", "left_semi")
                          .groupBy("module").agg(F.count_distinct("session").alias("attended_sessions")))
     reach = lookup(attended, belongs, {"dst": "src"}, {"module": "dst"}, how="inner",
-                   null_safe=False, salt_by=["src", "dst"])
+                   null_safe=False)
     students = reach.groupBy("module").agg(F.count_distinct("src").alias("unique_students"))
     vertices = member.select("module").distinct()
     out = vertices
@@ -135,7 +135,7 @@ def module_coverage(taught: DataFrame, belongs: DataFrame, attended: DataFrame)
 def student_attendance_profile(roster: DataFrame, sessions: DataFrame, attended: DataFrame) -> DataFrame:
     """Per roster student: distinct sessions and modules attended, first and last session date."""
     enriched = lookup(attended, sessions, {"dst": "session_id"}, ["module", "date"], how="left",
-                      null_safe=False, salt_by=["src", "dst"])
+                      null_safe=False)
     stats = enriched.groupBy(F.col("src").alias("student_id")).agg(
         F.count_distinct("dst").alias("sessions_attended"),
         F.count_distinct("module").alias("modules"),
@@ -153,11 +153,9 @@ def sessions_of_student(roster: DataFrame, scans: DataFrame, sessions: DataFrame
                         name: str = "Alice") -> DataFrame:
     """``(session_id, date)`` per scan of every student with exactly that name; repeats kept."""
     named = roster.where(F.col("name") == F.lit(name)).select("student_id")
-    mine = lookup(scans, named, ["student_id"], [], how="left_semi", null_safe=False,
-                  salt_by=scans.columns)
+    mine = lookup(scans, named, ["student_id"], [], how="left_semi", null_safe=False)
     # Salting by the whole scan (not the session key alone) lets a hot session spread over tasks.
-    return lookup(mine, sessions, ["session_id"], ["date"], how="inner", null_safe=False,
-                  salt_by=mine.columns).select("session_id", "date")
+    return lookup(mine, sessions, ["session_id"], ["date"], how="inner", null_safe=False).select("session_id", "date")
 
 
 def top_students(roster: DataFrame, scans: DataFrame, k: int = 3) -> DataFrame:
@@ -180,8 +178,7 @@ def students_per_session(sessions: DataFrame, scans: DataFrame) -> DataFrame:
 def unique_students_per_module(sessions: DataFrame, scans: DataFrame) -> DataFrame:
     """Distinct non-null student ids per module among joined scans; a null module is a group."""
     pairs = scans.where(F.col("session_id").isNotNull()).select("session_id", "student_id").distinct()
-    joined = lookup(pairs, sessions, ["session_id"], ["module"], how="inner", null_safe=False,
-                    salt_by=["session_id", "student_id"])
+    joined = lookup(pairs, sessions, ["session_id"], ["module"], how="inner", null_safe=False)
     return joined.groupBy("module").agg(F.count_distinct("student_id").alias("unique_students"))
 
 
@@ -189,8 +186,7 @@ def approx_unique_students_per_module(sessions: DataFrame, scans: DataFrame,
                                       rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of ``unique_students_per_module`` (relative error ``rsd``)."""
     joined = lookup(scans.where(F.col("session_id").isNotNull()).select("session_id", "student_id"),
-                    sessions, ["session_id"], ["module"], how="inner", null_safe=False,
-                    salt_by=["session_id", "student_id"])
+                    sessions, ["session_id"], ["module"], how="inner", null_safe=False)
     return joined.groupBy("module").agg(
         F.approx_count_distinct("student_id", rsd).cast("double").alias("approx_unique_students"))
 
@@ -208,7 +204,7 @@ def students_without_attendance(roster: DataFrame, scans: DataFrame) -> DataFram
     null_session = scans.where(F.col("session_id").isNull() & F.col("student_id").isNotNull()) \
         .select("student_id", "recorded_at")
     with_name = lookup(null_session, students, ["student_id"], ["name"], how="inner",
-                       null_safe=False, salt_by=["student_id", "recorded_at"])
+                       null_safe=False)
     return never.select("name", "student_id").unionByName(with_name.select("name", "student_id"))
 
 
@@ -237,7 +233,7 @@ def module_attendance_weekly(sessions: DataFrame, attended: DataFrame) -> DataFr
               .select(F.col("session_id").alias("dst"), "module",
                       F.trunc("date", "week").alias("week_start")))
     weekly = lookup(attended, placed, ["dst"], ["module", "week_start"], how="inner",
-                    null_safe=False, salt_by=["src", "dst"])
+                    null_safe=False)
     return weekly.groupBy("module", "week_start").agg(F.count_distinct("src").alias("attendees"))
 
 
@@ -253,7 +249,7 @@ def monthly_active_learners(scans: DataFrame, roster: DataFrame) -> DataFrame:
     active = (scans.where(F.col("recorded_at").isNotNull() & F.col("student_id").isNotNull())
               .select(F.trunc(F.to_date("recorded_at"), "MM").alias("month"), "student_id").distinct())
     known = lookup(active, roster.select("student_id"), ["student_id"], [], how="left_semi",
-                   null_safe=False, salt_by=["month", "student_id"])
+                   null_safe=False)
     return known.groupBy("month").agg(F.count(F.lit(1)).alias("active_students"))
 
 
@@ -270,12 +266,12 @@ def _star_step(edges: DataFrame, large: bool) -> DataFrame:
     if large:
         low = both.groupBy("a").agg(F.min("b").alias("m"))
         movers = both.where(F.col("b") > F.col("a"))
-        linked = lookup(movers, low, ["a"], ["m"], how="inner", null_safe=False, salt_by=["a", "b"])
+        linked = lookup(movers, low, ["a"], ["m"], how="inner", null_safe=False)
         out = linked.select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
     else:
         lower = both.where(F.col("b") <= F.col("a"))
         low = lower.groupBy("a").agg(F.min("b").alias("m"))
-        linked = lookup(lower, low, ["a"], ["m"], how="inner", null_safe=False, salt_by=["a", "b"])
+        linked = lookup(lower, low, ["a"], ["m"], how="inner", null_safe=False)
         out = linked.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).unionByName(
             low.select("a", F.least("a", "m").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
@@ -297,7 +293,7 @@ def attendance_components(attended: DataFrame, max_iterations: int = 1000) -> Da
     """
     edges = materialize(attended.select("src", "dst").distinct())
     anchor = materialize(edges.groupBy("dst").agg(F.min("src").alias("m")))
-    linked = lookup(edges, anchor, ["dst"], ["m"], how="inner", null_safe=False, salt_by=["src", "dst"])
+    linked = lookup(edges, anchor, ["dst"], ["m"], how="inner", null_safe=False)
     graph = materialize(linked.select(F.col("src").alias("a"), F.col("m").alias("b"))
                         .where(F.col("a") != F.col("b")).distinct())
     for _ in range(max_iterations):
@@ -313,7 +309,7 @@ def attendance_components(attended: DataFrame, max_iterations: int = 1000) -> Da
     students = (edges.select("src").distinct().join(roots, "src", "left")
                 .select(F.col("src").alias("id"), F.coalesce("root", "src").alias("component_id")))
     sessions = lookup(anchor, students, {"m": "id"}, {"component_id": "component_id"}, how="inner",
-                      null_safe=False, salt_by=["dst"])
+                      null_safe=False)
     return (students.select(F.lit("Student").alias("label"), "id", "component_id")
             .unionByName(sessions.select(F.lit("Session").alias("label"), F.col("dst").alias("id"),
                                          "component_id")))

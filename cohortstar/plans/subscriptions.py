@@ -99,7 +99,7 @@ class Star:
 
 def check_export_columns(raw: DataFrame) -> DataFrame:
     """Raise ``ValueError`` naming every export column ``raw`` lacks, else return ``raw``."""
-    return require_columns(raw, EXPORT_COLUMNS)
+    return require_columns(raw, EXPORT_COLUMNS, "subscription export")
 
 
 def parse_subscriptions(raw: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def parse_subscriptions(raw: DataFrame) -> DataFrame:
     Dates become ``timestamp_ntz`` (unreadable text becomes null), experience a
     double, progress a fraction and the diploma flag 0/1.
     """
-    require_columns(raw, REQUIRED_COLUMNS)
+    require_columns(raw, REQUIRED_COLUMNS, "subscription export")
     typed = {c: parse_timestamp(F.col(c)) for c in DATE_COLUMNS}
     typed["professionalExperience"] = F.col("professionalExperience").cast("double")
     typed["SubscriptionProgress"] = parse_percent(F.col("SubscriptionProgress"))
@@ -182,9 +182,7 @@ def build_dim_time(clean: DataFrame) -> DataFrame:
     instant keeps its first position. Birth dates are not included.
     """
     firsts = union_distinct_values(clean, TIME_ROLE_COLUMNS, value="Date")
-    keyed = assign_surrogate_key(
-        firsts, "TimeID", ["_role", "_first"],
-        bucket=[F.col("_role"), F.floor(F.col("_first") / F.lit(1 << 22))])
+    keyed = assign_surrogate_key(firsts, "TimeID", ["_role", "_first"])
     return keyed.select("TimeID", "Date", *date_parts(F.col("Date")))
 
 
@@ -214,9 +212,9 @@ def build_fact(clean: DataFrame, dim_course_offering: DataFrame, dim_student: Da
         base = clean.select("_row", "GroupName", "Student", *TIME_ROLE_COLUMNS,
                             "SubscriptionProgress", "SubscriptionHasDiploma")
         with_offering = lookup(base, dim_course_offering, ["GroupName"], ["CourseOfferingID"],
-                               null_safe=True, salt_by=["_row"])
+                               null_safe=True)
         with_student = lookup(with_offering, dim_student, ["Student"], ["StudentID"],
-                              null_safe=True, salt_by=["_row", "CourseOfferingID"])
+                              null_safe=True)
     elif key_match == "full":
         if dim_instructor is None:
             raise ValueError("key_match='full' needs dim_instructor")
@@ -225,9 +223,9 @@ def build_fact(clean: DataFrame, dim_course_offering: DataFrame, dim_student: Da
                             *[c for c in TIME_ROLE_COLUMNS if c not in STUDENT_ATTRS],
                             "SubscriptionProgress", "SubscriptionHasDiploma")
         with_offering = lookup(base, resolved, [*OFFERING_ATTRS, *INSTRUCTOR_ATTRS],
-                               ["CourseOfferingID"], null_safe=True, salt_by=["_row"])
+                               ["CourseOfferingID"], null_safe=True)
         with_student = lookup(with_offering, dim_student, list(STUDENT_ATTRS), ["StudentID"],
-                              null_safe=True, salt_by=["_row"])
+                              null_safe=True)
     else:
         raise ValueError(f"key_match must be 'name' or 'full', not {key_match!r}")
     with_time = lookup_role_keys(with_student, dim_time)
@@ -260,16 +258,14 @@ def flatten_star(star: Star, with_instructor: bool = False) -> DataFrame:
     their parts renamed per role). With ``with_instructor`` the instructor's
     name, email and diploma follow InstructorID.
     """
-    flat = join_dimension(star.fact_subscription, star.dim_course_offering, "CourseOfferingID",
-                          salt_by=["SubscriptionID"])
+    flat = join_dimension(star.fact_subscription, star.dim_course_offering, "CourseOfferingID")
     if with_instructor:
-        flat = join_dimension(flat, star.dim_instructor, "InstructorID",
-                              salt_by=["SubscriptionID"])
-    flat = join_dimension(flat, star.dim_student, "StudentID", salt_by=["SubscriptionID"])
+        flat = join_dimension(flat, star.dim_instructor, "InstructorID")
+    flat = join_dimension(flat, star.dim_student, "StudentID")
     for key, date_col, prefix in TIME_ROLES:
         flat = join_dimension(flat, star.dim_time, "TimeID", rename={
             "TimeID": key, "Date": date_col, "Year": f"{prefix}Year",
-            "Month": f"{prefix}Month", "Day": f"{prefix}Day"}, salt_by=["SubscriptionID"])
+            "Month": f"{prefix}Month", "Day": f"{prefix}Day"})
     return flat.select(*(FLAT_COLUMNS_WITH_INSTRUCTOR if with_instructor else FLAT_COLUMNS))
 
 

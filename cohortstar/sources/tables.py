@@ -7,6 +7,7 @@ columns a job uses and filters reach the scan as pushed predicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 EXPORT_COLUMNS = (
     "Student", "StudentGender", "StudentBirthDate", "professionalExperience", "Industry",
@@ -33,32 +34,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Columns whose hash spreads a table's rows evenly: a unique key that every job
-# over the table reads anyway, so spreading never widens a scan.
-SPREAD_KEYS = {
-    "subscription_records": ("_row",),
-}
-
-
-def spread(df: DataFrame, keys) -> DataFrame:
-    """Hash-distribute a scan that has fewer splits than the session has cores.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``{data_dir}/{name}.parquet`` with the declared types of the columns it has.
 
-    A small export stored as one Parquet row group is read by a single task, so
-    parsing and the first aggregations would run on one core. Large inputs have
-    at least one split per core and are returned unchanged: this never adds a
-    shuffle at scale. Hashing stable columns (not round-robin) keeps every row's
-    partition the same when a task is recomputed.
+    A declared column that the stored table lacks, or spells in another case, stays
+    absent: Spark would otherwise supply it as nulls and no check could miss it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
+    path = table_path(data_dir, name)
+    stored = spark.read.parquet(path).columns
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(StructType([f for f in declared if f.name in stored])).parquet(path)
 
 
 def subscription_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ repeats a file:
   write only the keys that batch changed into a folder named after the batch
   (replaced if the batch is replayed); a key's current value is the one from
   its latest batch, so a batch costs its own changes, not the whole table;
-* the edge table is the append-only output of a stateful deduplication, written
-  by the Parquet file sink, whose commit log makes each batch appear once.
+* the edge table takes from each batch the pairs it lacks.
 """
 
 from __future__ import annotations
@@ -20,19 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstar.functions import parse_int_key
+from cohortstar.sources.store import append_missing
 from cohortstar.sources.tables import ATTENDANCE_LOG_SCHEMA
 
 # HyperLogLog sketch size: 2^14 buckets, about 0.8% standard error.
 HLL_LG_CONFIG_K = 14
+# A backlog is worked off in batches of so many files.
+FILES_PER_BATCH = 1000
 
 
 def scan_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Attendance scans arriving as Parquet files in ``source_dir``, oldest file first."""
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Attendance scans arriving in ``source_dir``, oldest file first.
+
+    ``glob`` matches Parquet files, or folders of part files as a large export writes them.
+    """
     return (spark.readStream.schema(ATTENDANCE_LOG_SCHEMA)
-            .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+            .parquet(f"{source_dir.rstrip('/')}/{glob}"))
 
 
 def _parsed(scans: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def latest_values(spark: SparkSession, out_path: str, keys, values) -> DataFrame
 
 
 def run_daily_checkins(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                       glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                       glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Consume every scan file now available, then return the current check-in table."""
     scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
     _run_updates(daily_checkins(scans), out_path, checkpoint)
@@ -85,7 +89,7 @@ def run_daily_checkins(spark: SparkSession, source_dir: str, out_path: str, chec
 
 
 def run_daily_learners(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                       glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                       glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Consume every scan file now available; return the per-day distinct-student estimates."""
     scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
     _run_updates(daily_learner_sketches(scans), out_path, checkpoint)
@@ -103,16 +107,16 @@ def valid_pairs(batch: DataFrame, roster: DataFrame, sessions: DataFrame) -> Dat
 
 def run_attended_edges(spark: SparkSession, source_dir: str, roster: DataFrame, sessions: DataFrame,
                        edge_path: str, checkpoint: str, glob: str = "*.parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Append each batch's new ATTENDED edges to the stored edge table; return the table.
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Merge each batch's ATTENDED edges into the stored edge table; return the table.
 
-    Pairs are deduplicated against every pair seen before (kept in the state
-    store), joined to the static roster and sessions, and appended by the
-    Parquet file sink.
+    Only pairs the table lacks are appended, whoever stored the others, so edges
+    of a batch load stay and a replayed batch adds nothing.
     """
-    scans = scan_stream(spark, source_dir, glob, max_files_per_trigger)
-    query = (valid_pairs(scans, roster, sessions).writeStream.format("parquet").outputMode("append")
-             .option("path", edge_path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    def merge(batch: DataFrame, _: int) -> None:
+        append_missing(batch.sparkSession, edge_path, valid_pairs(batch, roster, sessions), ("src", "dst"))
+
+    query = (scan_stream(spark, source_dir, glob, max_files_per_trigger).writeStream.foreachBatch(merge)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(edge_path).select("src", "dst")

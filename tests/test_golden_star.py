@@ -102,5 +102,5 @@ def test_integrity_report_finds_injected_violations(spark, star):
 
 def test_missing_column_is_reported(spark):
     raw = spark.createDataFrame(ROWS, SUBSCRIPTION_RECORDS_SCHEMA).drop("Industry", "DiplomaDate")
-    with pytest.raises(ValueError, match="Industry, DiplomaDate"):
+    with pytest.raises(ValueError, match="DiplomaDate, Industry"):
         subs.check_export_columns(raw)

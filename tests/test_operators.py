@@ -4,29 +4,26 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from cohortstar.operators.joins import lookup
 from cohortstar.operators.keys import assign_surrogate_key, distinct_first_seen, union_distinct_values
 from cohortstar.plans import graph as g
 
 
-def test_surrogate_keys_are_gap_free_across_buckets_and_partitionings(spark):
+def test_surrogate_keys_are_gap_free_for_any_partitioning(spark):
     rng = random.Random(7)
     rows = [(pos, rng.randint(0, 3)) for pos in rng.sample(range(1, 5000), 800)]
     df = spark.createDataFrame(rows, "pos bigint, tie int")
     expected = {pos: i + 1 for i, (pos, _) in enumerate(sorted(rows))}
     for parts in (1, 3, 7):
-        keyed = assign_surrogate_key(df.repartition(parts), "k", ["pos"], bucket_width=64)
+        keyed = assign_surrogate_key(df.repartition(parts), "k", ["pos"])
         got = {r.pos: r.k for r in keyed.collect()}
         assert got == expected
 
 
-def test_surrogate_keys_with_explicit_buckets(spark):
+def test_surrogate_keys_follow_all_order_columns(spark):
     rows = [(role, pos) for role in (0, 1, 2) for pos in (5, 1, 9, 300)]
     df = spark.createDataFrame(rows, "role int, pos bigint")
-    keyed = assign_surrogate_key(df, "k", ["role", "pos"],
-                                 bucket=[F.col("role"), F.floor(F.col("pos") / 100)])
+    keyed = assign_surrogate_key(df, "k", ["role", "pos"])
     got = [(r.role, r.pos) for r in keyed.orderBy("k").collect()]
     assert got == sorted(rows)
 
@@ -48,18 +45,23 @@ def _lookup_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_salted_lookup_equals_broadcast_lookup_with_hot_and_null_keys(spark):
+def test_lookup_is_the_same_broadcast_or_shuffled(spark):
+    """Hot and null keys, and a session setting that rules broadcasts out."""
     rng = random.Random(3)
     keys = ["hot"] * 300 + [None] * 120 + [f"k{rng.randint(0, 30)}" for _ in range(200)]
     left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id bigint, key string")
     right = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("k2", 5), ("zz", 6)],
                                   "key string, val int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     for how in ("left", "inner", "left_semi", "left_anti"):
         take = [] if how in ("left_semi", "left_anti") else ["val"]
-        wide = lookup(left, right, ["key"], take, how=how, null_safe=True, salt_by=["id"])
-        salted = lookup(left, right, ["key"], take, how=how, null_safe=True, salt_by=["id"],
-                        max_broadcast_rows=0, hot_key_rows=50, salts=8)
-        assert _lookup_rows(salted) == _lookup_rows(wide), how
+        joined = lookup(left, right, ["key"], take, how=how, null_safe=True)
+        wide = _lookup_rows(joined)
+        try:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            assert _lookup_rows(lookup(left, right, ["key"], take, how=how, null_safe=True)) == wide, how
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     inner = lookup(left, right, ["key"], ["val"], how="inner", null_safe=True)
     assert inner.count() == 300 * 2 + 120 + sum(k in ("k1", "k2") for k in keys)
 
@@ -95,13 +97,3 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
     got = {(r.label, r.id): r.component_id for r in g.attendance_components(df).collect()}
     assert got == _brute_components(edges)
-
-
-def test_salted_lookup_splits_big_hot_keys_by_size(spark):
-    left = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i % 7}") for i in range(3000)],
-                                 "id bigint, key string")
-    right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "key string, val int")
-    wide = lookup(left, right, ["key"], ["val"], how="left", salt_by=["id"])
-    salted = lookup(left, right, ["key"], ["val"], how="left", salt_by=["id"],
-                    max_broadcast_rows=0, hot_key_rows=100, salts=2)
-    assert _lookup_rows(salted) == _lookup_rows(wide)

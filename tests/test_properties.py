@@ -51,10 +51,8 @@ def test_plans_stay_in_the_jvm(spark, small_dir, name):
     assert "[codegen id" in plan
 
 
-def test_fact_keys_are_numbered_per_bucket(spark, small_dir):
-    plan = _plan(jobs.fact_subscription(spark, small_dir))
-    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [row_number()")]
-    assert windows and all("_kb0" in line for line in windows)
+def test_keys_need_no_window_over_the_rows(spark, small_dir):
+    assert "row_number()" not in _plan(jobs.fact_subscription(spark, small_dir))
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):

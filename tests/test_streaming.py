@@ -65,3 +65,16 @@ def test_daily_learner_estimates_within_five_percent(spark, medium_dir, scratch)
     joined = exact.join(est, "day", "full").collect()
     assert joined and all(r.n is not None and r.approx_students is not None for r in joined)
     assert all(abs(r.approx_students - r.n) <= 0.05 * r.n for r in joined)
+
+
+def test_a_folder_of_parts_gives_the_same_and_stored_edges_stay(spark, small_dir, scratch):
+    log = tables.attendance_log(spark, small_dir)
+    log.repartition(3).write.parquet(f"{scratch}/attendance_log.parquet")
+    roster, sessions = tables.student_roster(spark, small_dir), tables.class_sessions(spark, small_dir)
+    every = g.edges_attended(att.parse_attendance_ids(log), roster, sessions).select("src", "dst")
+    every.limit(50).write.parquet(f"{scratch}/edges")
+    stored = streams.run_attended_edges(spark, scratch, roster, sessions, f"{scratch}/edges", f"{scratch}/ck", "attendance_log*.parquet")
+    assert _rows(stored) == _rows(every)
+    counts = [_rows(streams.run_daily_checkins(spark, d, f"{scratch}/o{i}", f"{scratch}/c{i}", "attendance_log*.parquet"))
+              for i, d in enumerate((small_dir, scratch))]
+    assert counts[0] == counts[1] and counts[0]
