@@ -7,7 +7,7 @@ students, sessions, instructors and modules as vertex and edge tables.
 
 Every operator is a ``DataFrame -> DataFrame`` function on built-in Spark
 expressions, so Catalyst plans the whole job and nothing is collected to the
-driver except bounded, size-checked summaries (fill values, bucket offsets).
+driver except bounded summaries (fill values, partition offsets).
 """
 
 __version__ = "0.1.0"

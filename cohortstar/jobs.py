@@ -338,6 +338,16 @@ def monthly_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.monthly_active_learners(_scans(spark, data_dir), tables.student_roster(spark, data_dir))
 
 
+def attendance_upload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from scan to upload per session and month."""
+    return att.upload_delay(tables.read_table(spark, data_dir, "attendance_uploads"))
+
+
+def active_subscriptions_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions running in each calendar month."""
+    return m.active_subscriptions(_clean(spark, data_dir))
+
+
 def graph_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     roster = tables.student_roster(spark, data_dir)
     sessions = tables.class_sessions(spark, data_dir)

@@ -79,3 +79,17 @@ def clean_scans(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("raw_student_id").alias("student_id"), F.col("raw_session_id").alias("session_id"),
         "recorded_at", "reason")
     return kept, rejects
+
+
+def upload_delay(uploads: DataFrame) -> DataFrame:
+    """How many days after a scan its batch was uploaded, per session and month of the scan.
+
+    Scans without a readable session, a scan time or an upload time are left
+    out. A delay is negative where the upload is stamped before the scan.
+    """
+    days = F.timestamp_diff("MICROSECOND", "recorded_at", "uploaded_at") / F.lit(86_400_000_000)
+    timed = uploads.select(parse_int_key("session_id").alias("session_id"),
+                           F.to_date(F.date_trunc("month", "recorded_at")).alias("month"), days.alias("days"))
+    return timed.dropna().groupBy("session_id", "month").agg(
+        F.count(F.lit(1)).alias("scans"), F.avg("days").alias("average_days"),
+        F.median("days").alias("median_days"), F.max("days").alias("longest_days"))

@@ -174,3 +174,17 @@ def dashboard_tables(flat: DataFrame) -> dict[str, DataFrame]:
         "demographics_by_experience": demographic_breakdown(flat, "experience"),
         "demographics_by_age_band": demographic_breakdown(flat, "age_band"),
     }
+
+
+def active_subscriptions(clean: DataFrame) -> DataFrame:
+    """Subscriptions running in each calendar month, from the month they start to the month they end.
+
+    Each cleaned line counts once; one that ends in an earlier month than it
+    starts runs in none. Lines are counted per pair of months before the months
+    in between are listed.
+    """
+    first, last = (F.trunc(F.to_date(c), "month").alias(name)
+                   for c, name in (("SubscriptionStartDate", "first"), ("SubscriptionEndDate", "last")))
+    spans = clean.select(first, last).where("first <= last").groupBy("first", "last").count()
+    months = spans.select("count", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    return months.groupBy("month").agg(F.sum("count").alias("active_subscriptions"))

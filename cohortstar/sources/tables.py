@@ -22,7 +22,10 @@ ATTENDANCE_LOG_SCHEMA = "student_id string, session_id string, recorded_at times
 STUDENT_ROSTER_SCHEMA = "student_id bigint, name string"
 CLASS_SESSIONS_SCHEMA = "session_id bigint, date date, instructor string, module string"
 
+ATTENDANCE_UPLOADS_SCHEMA = "scan_no bigint, session_id string, recorded_at timestamp_ntz, uploaded_at timestamp_ntz"
+
 SCHEMAS = {
+    "attendance_uploads": ATTENDANCE_UPLOADS_SCHEMA,
     "subscription_records": SUBSCRIPTION_RECORDS_SCHEMA,
     "attendance_log": ATTENDANCE_LOG_SCHEMA,
     "student_roster": STUDENT_ROSTER_SCHEMA,
