@@ -18,8 +18,6 @@ def test_each_stage_acts_and_keeps_clean_documents(spark, scratch):
 
     rows = [(i, prose(french if i % 3 == 0 else english, 120), "fr" if i % 3 == 0 else "en") for i in range(60)]
     item, passage = prose(english, 12), "é" + prose(english, 110)
-    edited = rows[1][1].split()
-    edited[7] = "zzz"
     rows += [(100, rows[1][1], "en"), (101, "123 456", "en"), (102, None, None), (103, "", "en"),
              (104, f"{prose(english, 60)} {item} {prose(english, 60)}", "en"), (105, f"{prose(english, 80)} {passage}", "en"),
              (106, f"{passage} {prose(english, 80)}", "en")]
