@@ -107,7 +107,12 @@ def page_stream(page: str) -> Wrapper:
             items.append(["#", text, 1])
         else:
             items.append([f"<{'/' * (kind == 'close')}{value}>", None, 1])
+        key = items[-1][0]
         for size in range(1, min(LONGEST_GROUP, len(items) - 1) + 1):
+            # Most tokens end no repetition; one look at the neighbours tells.
+            before = items[-size - 1][0]
+            if before[0] != "(" and (before != key or size == 1 or len(items) < 3 * size or items[-2 * size - 1][0] != key):
+                continue
             last = [x[0] for x in items[-size:]]
             group = f"({' '.join(last)})+"
             if items[-size - 1][0] == group:
