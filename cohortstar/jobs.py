@@ -42,6 +42,11 @@ def _flat(spark: SparkSession, data_dir: str, with_instructor: bool = False) ->
     return subs.flatten_star(_star(spark, data_dir), with_instructor=with_instructor)
 
 
+def _report(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The flat report with equal rows counted, for the dashboards."""
+    return subs.counted_report(materialize(_clean(spark, data_dir)), columns)
+
+
 # ---------------------------------------------------------------- subscription export checks
 
 def check_subscription_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,63 +127,64 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboards
 
 def subscription_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.subscription_kpis(_flat(spark, data_dir))
+    return m.subscription_kpis(_report(spark, data_dir))
 
 
 def subscription_kpis_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.subscription_kpis(_star(spark, data_dir, "full").fact_subscription, with_completion=True)
+    """The headline cards with every line counted once, as full key matching does."""
+    return m.subscription_kpis(_clean(spark, data_dir), with_completion=True)
 
 
 def diploma_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.diploma_completion(_flat(spark, data_dir))
+    return m.diploma_completion(_report(spark, data_dir))
 
 
 def diploma_completion_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.diploma_completion(_flat(spark, data_dir), ["TrackName"])
+    return m.diploma_completion(_report(spark, data_dir, "TrackName"), ["TrackName"])
 
 
 def subscription_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.subscription_trend(_flat(spark, data_dir), "month")
+    return m.subscription_trend(_report(spark, data_dir), "month")
 
 
 def subscription_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.subscription_trend(_flat(spark, data_dir), "week")
+    return m.subscription_trend(_report(spark, data_dir), "week")
 
 
 def subscription_trend_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.subscription_trend(_flat(spark, data_dir), "month", by=["TrackName"])
+    return m.subscription_trend(_report(spark, data_dir, "TrackName"), "month", by=["TrackName"])
 
 
 def progress_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.progress_by_country(_flat(spark, data_dir))
+    return m.progress_by_country(_report(spark, data_dir, "Country"))
 
 
 def gender_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.gender_analysis(_flat(spark, data_dir))
+    return m.gender_analysis(_report(spark, data_dir, "StudentGender"))
 
 
 def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.cohort_analysis(_flat(spark, data_dir))
+    return m.cohort_analysis(_report(spark, data_dir))
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.filtered_kpis(_flat(spark, data_dir), **m.DASHBOARD_FILTERS)
+    return m.filtered_kpis(_report(spark, data_dir, "Country", "Industry"), **m.DASHBOARD_FILTERS)
 
 
 def demographics_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.demographic_breakdown(_flat(spark, data_dir), "industry")
+    return m.demographic_breakdown(_report(spark, data_dir, "Industry"), "industry")
 
 
 def demographics_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.demographic_breakdown(_flat(spark, data_dir), "experience")
+    return m.demographic_breakdown(_report(spark, data_dir, "professionalExperience"), "experience")
 
 
 def demographics_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.demographic_breakdown(_flat(spark, data_dir), "age_band")
+    return m.demographic_breakdown(_report(spark, data_dir, "StudentBirthDate"), "age_band")
 
 
 def hackerspace_track_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.grouped_measures(_flat(spark, data_dir), ["Hackerspace", "TrackName"])
+    return m.grouped_measures(_report(spark, data_dir, "Hackerspace", "TrackName"), ["Hackerspace", "TrackName"])
 
 
 def instructor_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +220,8 @@ def dump_star_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.refresh_dashboard_tables(spark, _flat(spark, data_dir),
+    report = _report(spark, data_dir, *m.DASHBOARD_COLUMNS)
+    return loads.refresh_dashboard_tables(spark, report,
                                           fresh_work_path(spark, "dashboards"))
 
 
@@ -348,6 +355,21 @@ def active_subscriptions_monthly(spark: SparkSession, data_dir: str) -> DataFram
     return m.active_subscriptions(_clean(spark, data_dir))
 
 
+def returns_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned subscriptions per track, and how many students came back."""
+    return m.returns_after_churn(_clean(spark, data_dir))
+
+
+def attendance_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students of each starting month scan again in later months."""
+    return g.attendance_retention(_scans(spark, data_dir), tables.student_roster(spark, data_dir))
+
+
+def module_co_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students shared by each pair of modules."""
+    return g.module_co_attendance(tables.class_sessions(spark, data_dir), _attended(spark, data_dir))
+
+
 def graph_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     roster = tables.student_roster(spark, data_dir)
     sessions = tables.class_sessions(spark, data_dir)

@@ -13,7 +13,7 @@ equality and keep repeats, as relational reports over the exports do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstar.operators.joins import lookup, match_endpoints
@@ -244,13 +244,53 @@ def instructor_sessions_monthly(sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
-def monthly_active_learners(scans: DataFrame, roster: DataFrame) -> DataFrame:
-    """Distinct registered students scanning in, per calendar month of the scan."""
+def active_months(scans: DataFrame, roster: DataFrame) -> DataFrame:
+    """Distinct ``month, student_id`` of registered students' scans."""
     active = (scans.where(F.col("recorded_at").isNotNull() & F.col("student_id").isNotNull())
               .select(F.trunc(F.to_date("recorded_at"), "MM").alias("month"), "student_id").distinct())
-    known = lookup(active, roster.select("student_id"), ["student_id"], [], how="left_semi",
-                   null_safe=False)
-    return known.groupBy("month").agg(F.count(F.lit(1)).alias("active_students"))
+    return lookup(active, roster.select("student_id"), ["student_id"], [], how="left_semi", null_safe=False)
+
+
+def monthly_active_learners(scans: DataFrame, roster: DataFrame) -> DataFrame:
+    """Distinct registered students scanning in, per calendar month of the scan."""
+    return active_months(scans, roster).groupBy("month").agg(F.count(F.lit(1)).alias("active_students"))
+
+
+def attendance_retention(scans: DataFrame, roster: DataFrame) -> DataFrame:
+    """Students who scan again, per month of their first scan and months since then.
+
+    A student adds at most one row per month, so no group grows with the scans.
+    """
+    months = active_months(scans, roster)
+    first = Window.partitionBy("student_id")
+    active = (months.withColumn("cohort_month", F.min("month").over(first))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_students")))
+    # In the cohort's own month every student of the cohort is active.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_students"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
+        "active_students", (F.col("active_students") / F.col("cohort_size")).alias("retention"))
+
+
+def module_co_attendance(sessions: DataFrame, attended: DataFrame) -> DataFrame:
+    """Students who attended both modules, for every pair of modules with any.
+
+    Students are first grouped by the set of modules they attended. Pairs are
+    listed once per distinct set, not per student.
+    """
+    attends = lookup(attended, sessions.where("module is not null"), {"dst": "session_id"}, ["module"], how="inner",
+                     null_safe=False).select("src", "module").distinct()
+    sets = (attends.groupBy("src").agg(F.sort_array(F.collect_list("module")).alias("modules"))
+            .groupBy("modules").agg(F.count(F.lit(1)).alias("n")))
+    sets = materialize(sets, "module_sets")
+    each = sets.select("n", F.explode("modules").alias("module")).groupBy("module").agg(F.sum("n").alias("students"))
+    firsts = sets.select("n", "modules", F.posexplode("modules").alias("i", "module_a"))
+    pairs = (firsts.select("n", "module_a", F.explode(F.slice("modules", F.col("i") + 2, F.size("modules"))).alias("module_b"))
+             .groupBy("module_a", "module_b").agg(F.sum("n").alias("shared_students")))
+    counted = lookup(lookup(pairs, each, {"module_a": "module"}, {"students_a": "students"}),
+                     each, {"module_b": "module"}, {"students_b": "students"})
+    return counted.select("module_a", "module_b", "students_a", "students_b", "shared_students")
 
 
 # ---------------------------------------------------------------- connected components

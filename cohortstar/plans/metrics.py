@@ -1,9 +1,11 @@
 """Dashboard metrics over the flat subscription report.
 
-Every metric is a grouped aggregate of the flat table: row count, average
-progress and completion rate (the mean of the 0/1 diploma flag). Grouped
-aggregates combine partially before the shuffle, so a group holding a large
-share of the rows is reduced map-side like any other.
+Every metric is a grouped aggregate of the flat report: row count, average
+progress and completion rate (the mean of the 0/1 diploma flag). Metrics take the
+report itself or its counted form (`subscriptions.counted_report`), in which a
+``copies`` column says how many report rows a row stands for. Grouped aggregates
+combine partially before the shuffle, so a group holding a large share of the rows
+is reduced map-side like any other.
 """
 
 from __future__ import annotations
@@ -17,22 +19,29 @@ from pyspark.sql import functions as F
 from cohortstar.functions import to_month_start, to_week_start
 
 
-def measures(with_completion: bool = True) -> list[Column]:
+def rows(report: DataFrame) -> Column:
+    """Number of report rows, 0 for none."""
+    return F.coalesce(F.sum("copies"), F.lit(0)) if "copies" in report.columns else F.count(F.lit(1))
+
+
+def mean(report: DataFrame, c: str) -> Column:
+    """Mean of a column over the report rows that have it."""
+    if "copies" not in report.columns:
+        return F.avg(c)
+    return F.sum(F.col(c) * F.col("copies")) / F.sum(F.when(F.col(c).isNotNull(), F.col("copies")))
+
+
+def measures(report: DataFrame, with_completion: bool = True, count_name: str = "subscriptions") -> list[Column]:
     """Row count, mean progress and, optionally, completion rate."""
-    cols = [F.count(F.lit(1)).alias("subscriptions"),
-            F.avg("SubscriptionProgress").alias("avg_progress")]
+    cols = [rows(report).alias(count_name), mean(report, "SubscriptionProgress").alias("avg_progress")]
     if with_completion:
-        cols.append(F.avg("SubscriptionHasDiploma").alias("completion_rate"))
+        cols.append(mean(report, "SubscriptionHasDiploma").alias("completion_rate"))
     return cols
 
 
 def subscription_kpis(flat: DataFrame, with_completion: bool = False) -> DataFrame:
     """Headline cards: total subscriptions and average progress (and completion rate)."""
-    cols = [F.count(F.lit(1)).alias("total_subscriptions"),
-            F.avg("SubscriptionProgress").alias("avg_progress")]
-    if with_completion:
-        cols.append(F.avg("SubscriptionHasDiploma").alias("completion_rate"))
-    return flat.agg(*cols)
+    return flat.agg(*measures(flat, with_completion, "total_subscriptions"))
 
 
 def _outcome() -> Column:
@@ -46,8 +55,7 @@ def diploma_completion(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The share divides by the group's total, computed by a window over the few
     aggregated rows, not over the input.
     """
-    counts = flat.groupBy(*by, _outcome().alias("outcome")).agg(
-        F.count(F.lit(1)).alias("subscriptions"))
+    counts = flat.groupBy(*by, _outcome().alias("outcome")).agg(rows(flat).alias("subscriptions"))
     total = F.sum("subscriptions").over(Window.partitionBy(*by) if by else Window.partitionBy())
     return counts.select(*by, "outcome", "subscriptions",
                          (F.col("subscriptions") / total).alias("share"))
@@ -61,13 +69,13 @@ def subscription_trend(flat: DataFrame, grain: str = "month", by: Sequence[str]
         period = to_week_start("SubscriptionStartDate").alias("week_start")
     else:
         raise ValueError(f"grain must be 'month' or 'week', not {grain!r}")
-    return flat.groupBy(*by, period).agg(F.count(F.lit(1)).alias("subscriptions"))
+    return flat.groupBy(*by, period).agg(rows(flat).alias("subscriptions"))
 
 
 def grouped_measures(flat: DataFrame, by: Sequence[str | Column],
                      with_completion: bool = True) -> DataFrame:
     """Measures per group; text compared exactly and null its own group."""
-    return flat.groupBy(*by).agg(*measures(with_completion))
+    return flat.groupBy(*by).agg(*measures(flat, with_completion))
 
 
 def progress_by_country(flat: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def filter_subscriptions(flat: DataFrame, countries: Sequence[str] | None = None
 
 def filtered_kpis(flat: DataFrame, **filters) -> DataFrame:
     """Subscriptions, average progress and completion rate under the dashboard filters."""
-    return filter_subscriptions(flat, **filters).agg(*measures(True))
+    return filter_subscriptions(flat, **filters).agg(*measures(flat))
 
 
 def instructor_completion(flat_with_instructor: DataFrame) -> DataFrame:
@@ -132,7 +140,7 @@ def instructor_completion(flat_with_instructor: DataFrame) -> DataFrame:
     return (flat_with_instructor.groupBy("InstructorID")
             .agg(F.first("InstructorFullName", ignorenulls=True).alias("InstructorFullName"),
                  F.first("InstructorEmail", ignorenulls=True).alias("InstructorEmail"),
-                 *measures(True)))
+                 *measures(flat_with_instructor)))
 
 
 def progress_quantiles(flat: DataFrame, by: Sequence[str] = ("Country",),
@@ -158,8 +166,12 @@ DASHBOARD_FILTERS = {
 }
 
 
+# Descriptive report columns that the dashboard tables group or filter by.
+DASHBOARD_COLUMNS = ("TrackName", "Country", "StudentGender", "Industry", "professionalExperience", "StudentBirthDate")
+
+
 def dashboard_tables(flat: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard table, by name, computed from one flat report."""
+    """Every dashboard table, by name, computed from one report."""
     return {
         "subscription_kpis": subscription_kpis(flat),
         "diploma_completion": diploma_completion(flat),
@@ -188,3 +200,24 @@ def active_subscriptions(clean: DataFrame) -> DataFrame:
     spans = clean.select(first, last).where("first <= last").groupBy("first", "last").count()
     months = spans.select("count", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
     return months.groupBy("month").agg(F.sum("count").alias("active_subscriptions"))
+
+
+def returns_after_churn(clean: DataFrame) -> DataFrame:
+    """Per track: subscriptions without a diploma, and how many of them their student followed up.
+
+    A later subscription has the same student text and a strictly later start, in
+    any track. Its existence depends only on the student's last start, and on the
+    last start that earned a diploma, so one row per student is joined back.
+    Lines without a student or start have no follow-up and are none.
+    """
+    start = F.col("SubscriptionStartDate")
+    last = clean.where("Student is not null").groupBy("Student").agg(
+        F.max(start).alias("last"), F.max(F.when(F.col("SubscriptionHasDiploma") == 1, start)).alias("last_earned"))
+    churned = (clean.where("SubscriptionHasDiploma = 0").groupBy("TrackName", "Student", "SubscriptionStartDate")
+               .agg(F.count(F.lit(1)).alias("n")))
+
+    def followed(by: str) -> Column:
+        return F.sum(F.when(F.col(by) > start, F.col("n")).otherwise(0))
+
+    return churned.join(last, "Student", "left").groupBy("TrackName").agg(
+        F.sum("n").alias("churned"), followed("last").alias("returned"), followed("last_earned").alias("later_diploma"))

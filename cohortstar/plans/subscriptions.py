@@ -16,6 +16,7 @@ per line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -269,6 +270,30 @@ def flatten_star(star: Star, with_instructor: bool = False) -> DataFrame:
     return flat.select(*(FLAT_COLUMNS_WITH_INSTRUCTOR if with_instructor else FLAT_COLUMNS))
 
 
+def counted_report(clean: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The flat report's dates and measures with some of its descriptive columns, equal rows counted.
+
+    ``columns`` names offering or student attributes. A line appears in the flat
+    report once per offering row of its cohort code and student row of its name.
+    Those rows are counted here per code and per name, so the report is never
+    expanded and no keys are assigned; ``copies`` holds the number of report rows.
+    """
+    contact = ["InstructorFullName", "InstructorEmail"]
+    instructors = clean.select(*INSTRUCTOR_ATTRS).distinct().groupBy(*contact).agg(F.count(F.lit(1)).alias("_i"))
+    offerings = lookup(clean.select(*OFFERING_ATTRS, *contact).distinct(), instructors, contact, ["_i"])
+    of_offering = [c for c in columns if c in OFFERING_ATTRS and c != "GroupName"]
+    of_student = [c for c in columns if c in STUDENT_ATTRS and c != "Student"]
+    per_code = offerings.groupBy("GroupName", *of_offering).agg(F.sum("_i").alias("_o"))
+    per_name = (clean.select(*STUDENT_ATTRS).distinct().groupBy("Student", *of_student)
+                .agg(F.count(F.lit(1)).alias("_s")))
+    measured = ["SubscriptionStartDate", "SubscriptionProgress", "SubscriptionHasDiploma"]
+    lines = clean.groupBy("GroupName", "Student", *measured).agg(F.count(F.lit(1)).alias("_n"))
+    matched = lookup(lookup(lines, per_code, ["GroupName"], ["_o", *of_offering]), per_name, ["Student"], ["_s", *of_student])
+    return matched.select(*columns, *measured, F.year("SubscriptionStartDate").alias("StartYear"),
+                          F.month("SubscriptionStartDate").alias("StartMonth"),
+                          (F.col("_n") * F.col("_o") * F.col("_s")).alias("copies"))
+
+
 def offering_fanout(clean: DataFrame, dim_course_offering: DataFrame) -> DataFrame:
     """Cohort codes with several offering rows, with their offering and line counts."""
     offerings = (dim_course_offering.groupBy("GroupName").agg(F.count(F.lit(1)).alias("offerings"))
