@@ -99,7 +99,7 @@ def contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -
 
     Texts are compared in lower case with white space evened out; ``end`` counts
     characters of that form. An item may differ in ``error_share`` of its
-    characters. Each item is listed once per document with its fewest edits.
+    characters. Each item is listed once per doc_id with its fewest edits.
     Null and empty texts and items match nothing. The corpus is read once per
     block of items.
     """
@@ -120,7 +120,7 @@ def contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -
     for more in found[1:]:
         out = out.unionByName(more)
     return out.groupBy("doc_id", "item_id").agg(F.min(F.struct("edits", "end")).alias("best")).select(
-        "doc_id", "item_id", "best.edits", "best.end") if len(found) > 1 else out
+        "doc_id", "item_id", "best.edits", "best.end")
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -> DataFrame:

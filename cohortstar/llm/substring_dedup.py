@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortstar.llm.repeats import as_bytes, merged_cover, repeated_windows
 from cohortstar.llm.sequences import word_symbols
+from cohortstar.llm.storage import keyed
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -58,14 +59,19 @@ def without_repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
 
 
 def repeated_words_report(docs: DataFrame, length: int = 35) -> DataFrame:
-    """Per document: its words, how many a repeat covers, and the digest of the kept ones."""
-    changed = without_repeated_words(docs, length).select(
-        "doc_id", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    """Per document: its words, how many a repeat covers, and the digest of the kept ones.
+
+    Every row of ``docs`` counts as a document and gets a row, also where
+    ``doc_id`` is null or repeated. Null text has no words.
+    """
+    rows = keyed(docs.select("doc_id", "text")).select("key", "row.*")
+    changed = without_repeated_words(rows.select(F.col("key").alias("doc_id"), "text"), length).select(
+        F.col("doc_id").alias("key"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
     plain = F.trim(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), BLANKS, " "))
-    every = docs.select("doc_id", plain.alias("plain")).select(
-        "doc_id", F.when(F.col("plain") == "", 0).otherwise(
+    every = rows.select("key", "doc_id", plain.alias("plain")).select(
+        "key", "doc_id", F.when(F.col("plain") == "", 0).otherwise(
             F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "))) + 1).cast("long").alias("n_words"),
         F.sha2("plain", 256).alias("whole"))
-    return every.join(changed, "doc_id", "left").select(
+    return every.join(changed, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("kept_sha256", "whole").alias("kept_sha256"))

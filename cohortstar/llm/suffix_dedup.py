@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortstar.llm.repeats import as_bytes, merged_cover, repeated_windows
 from cohortstar.llm.sequences import byte_symbols
+from cohortstar.llm.storage import keyed
 
 PHRASE_BYTES = 128
 
@@ -56,12 +57,17 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def repeated_bytes_report(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Per document: its bytes, how many a repeat covers, in how many runs, and the digest of the rest."""
-    changed = without_repeats(docs, length).select(
-        "doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """Per document: its bytes, how many a repeat covers, in how many runs, and the digest of the rest.
+
+    Every row of ``docs`` counts as a document and gets a row, also where
+    ``doc_id`` is null or repeated. Null text counts as empty.
+    """
+    rows = keyed(docs.select("doc_id", "text")).select("key", "row.*")
+    changed = without_repeats(rows.select(F.col("key").alias("doc_id"), "text"), length).select(
+        F.col("doc_id").alias("key"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    every = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    return every.join(changed, "doc_id", "left").select(
+    every = rows.select("key", "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return every.join(changed, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "whole").alias("kept_sha256"))

@@ -20,12 +20,17 @@ FIRST_DEPTH = 8
 
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``id, v`` with every component floor(scale * x); vectors that are null or hold null or non-finite values go."""
+    """``id, v`` with every component floor(scale * x), one row per id.
+
+    Rows with a null id and vectors that are null or hold null or non-finite
+    values are left out. Of rows that share an id, the smallest vector counts.
+    """
     v = F.col(vector_col)
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return df.where(v.isNotNull() & F.coalesce(finite, F.lit(False))).select(
+    return df.where(F.col(id_col).isNotNull() & v.isNotNull() & F.coalesce(finite, F.lit(False))).select(
         F.col(id_col).cast("long").alias("id"),
-        F.transform(v, lambda x: F.rint(F.floor(x.cast("double") * scale).cast("double"))).alias("v"))
+        F.transform(v, lambda x: F.rint(F.floor(x.cast("double") * scale).cast("double"))).alias("v")).groupBy("id").agg(
+            F.min("v").alias("v"))
 
 
 def exact_product(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

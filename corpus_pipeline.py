@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstar.llm import decontamination, language_id, packing, simhash_dedup, suffix_dedup
-from cohortstar.llm.storage import stored
+from cohortstar.llm.storage import keyed, stored
 
 LEAST_SCORE = 0.5
 
@@ -26,18 +26,21 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = keyed(docs)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle=4, distance=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def repeats_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 400-byte strings that occur twice; characters cut in two go whole, and so do documents left empty."""
-    kept = F.col("kept").cast("string")
+    rows, kept = keyed(docs), F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
-    cut = stored(suffix_dedup.without_repeats(docs, length=400).select("doc_id", whole.alias("kept")), "cut")
-    length = F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))
-    return (docs.join(cut, "doc_id", "left").where(F.col("kept").isNull() | (F.trim("kept") != ""))
-            .withColumns({"text": F.coalesce("kept", "text"), "n_chars": length}).select(docs.columns))
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
+    cut = stored(suffix_dedup.without_repeats(texts, length=400).select(F.col("doc_id").alias("key"), whole.alias("kept")), "cut")
+    now = {"text": F.coalesce("kept", "row.text"), "n_chars": F.coalesce(F.length("kept"), "row.n_chars")}
+    return rows.join(cut, "key", "left").where(F.col("kept").isNull() | (F.trim("kept") != "")).select(
+        *(now.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
