@@ -124,7 +124,7 @@ def contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -> DataFrame:
-    """``docs``, all columns, without the documents in which `contaminated` finds an item. Nothing is shuffled."""
+    """``docs``, all columns, without the rows in whose text `contaminated` finds an item. Nothing is shuffled."""
     for block in _item_blocks(items):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(block, error_share)

@@ -182,7 +182,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars``: the article's blocks in page order, parted by an empty line.
 
     Null html gives an empty text. Pages without a url, or with one that names no
-    host, share a wrapper. Every row of ``pages`` gets a row.
+    host, share a wrapper. Every row of ``pages`` gets a row, also
+    where ``page_id`` is null or repeated.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit(""))
     known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lower(host).alias("host"))

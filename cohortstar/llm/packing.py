@@ -113,7 +113,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int =
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
 
     A document is its token ids and ``end_id``; null text counts as empty, so
-    every document has at least one token. Pieces cover each id once, and the
+    every document has at least one token. Rows with a null or repeated
+    ``doc_id`` are packed like any other, each on its own. Pieces cover each id once, and the
     pieces of a sequence follow each other from offset 0. Shards hold the tails
     of consecutive documents of a task, so nothing is shuffled; cluster the input
     beforehand to widen the choice of neighbours. The tokenizer file must be

@@ -253,7 +253,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
     Every document gets a row. Null, empty and blank texts have fingerprint
     zero, which is linked like any other. Equal fingerprints are probed once,
-    so a large group of copies costs one row. ``doc_id`` must be unique.
+    so a large group of copies costs one row. Rows with a repeated ``doc_id`` are
+    judged one by one; a null ``doc_id`` names no group unless no other is in it.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct")

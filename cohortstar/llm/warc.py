@@ -110,7 +110,8 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, folder: str | None =
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest page_id keeps the payload and the others become revisits of it.
-    Null html is an empty payload. Tasks write bundles under names of their own
+    Null html is an empty payload. Every row is written, also where ``page_id`` is
+    null or repeated; such rows may be further responses. Tasks write bundles under names of their own
     into ``folder`` (in the shared work folder unless given); the index lists only
     those of finished tasks, so a repeated task leaves no double records.
     """
