@@ -4,8 +4,9 @@ Pages of a host come from few templates. Each page becomes a stream of tags and
 texts in which repeated groups are folded; streams of a host are aligned one after
 another into a wrapper, a regular expression without alternatives: what every page
 has is fixed, what some lack is optional, what recurs is a repeated group, and
-texts that differ become slots. Fixed texts of a wrapper are page furniture. With
-what the markup itself says (navigation, adverts, forms), that leaves the article.
+texts that differ become slots. A text that a host's pages share in the same place
+of the wrapper is page furniture, also within the article. With what the markup
+itself says (navigation, adverts, forms), that leaves the article.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -49,25 +52,33 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             yield "close" if slash else "open", tag.lower(), attributes
 
 
-def blocks(page: str, furniture: frozenset[str] = frozenset()) -> list[str]:
-    """Text blocks of the article, or of the whole page without furniture where no article is marked."""
-    found: list[tuple[bool, str]] = []
+def text_blocks(page: str) -> list[tuple[str, int]]:
+    """Text blocks of the article, or of the whole page where none is marked, each with the place of its first text.
+
+    Places count the texts of the page that are not blank, also those left out.
+    """
+    found: list[tuple[bool, str, int]] = []
     parts: list[str] = []
-    skipped, depth, inside = "", 0, 0
+    skipped, depth, inside, place, first = "", 0, 0, 0, 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            found.append((inside > 0, text))
+            found.append((inside > 0, text, first))
 
     for kind, value, attributes in tokens(page):
-        if skipped:
-            if value == skipped and kind != "text":
+        if kind == "text":
+            shown = bool(value.strip())
+            if not skipped:
+                if shown and not any(map(str.strip, parts)):
+                    first = place
+                parts.append(value)
+            place += shown
+        elif skipped:
+            if value == skipped:
                 depth += 1 if kind == "open" else -1
                 skipped = skipped if depth else ""
-        elif kind == "text":
-            parts.append(value)
         elif value in INLINE and not (kind == "open" and attributes and _aside(value, attributes, inside)):
             if value == "br":
                 parts.append(" ")
@@ -78,9 +89,13 @@ def blocks(page: str, furniture: frozenset[str] = frozenset()) -> list[str]:
             elif value in ARTICLE:
                 inside = max(inside + (1 if kind == "open" else -1), 0)
     end_block()
-    if any(marked for marked, _ in found):
-        return [text for marked, text in found if marked]
-    return [text for _, text in found if text not in furniture]
+    marked = any(x[0] for x in found)
+    return [(text, at) for within, text, at in found if within or not marked]
+
+
+def blocks(page: str) -> list[str]:
+    """The texts of `text_blocks`."""
+    return [text for text, _ in text_blocks(page)]
 
 
 def _aside(tag: str, attributes: str, inside: int) -> bool:
@@ -96,8 +111,8 @@ def _aside(tag: str, attributes: str, inside: int) -> bool:
 Wrapper = tuple[int, list[list]]
 
 
-def page_stream(page: str) -> Wrapper:
-    """A page as a wrapper of its own, with three or more equal neighbours folded into a group."""
+def folded(page: str) -> list[list]:
+    """``[key, text, number of texts]`` for each tag and text, with three or more equal neighbours folded into a group."""
     items: list[list] = []
     for kind, value, _ in tokens(page):
         if kind == "text":
@@ -106,7 +121,7 @@ def page_stream(page: str) -> Wrapper:
                 continue
             items.append(["#", text, 1])
         else:
-            items.append([f"<{'/' * (kind == 'close')}{value}>", None, 1])
+            items.append([f"<{'/' * (kind == 'close')}{value}>", None, 0])
         key = items[-1][0]
         for size in range(1, min(LONGEST_GROUP, len(items) - 1) + 1):
             # Most tokens end no repetition; one look at the neighbours tells.
@@ -116,12 +131,18 @@ def page_stream(page: str) -> Wrapper:
             last = [x[0] for x in items[-size:]]
             group = f"({' '.join(last)})+"
             if items[-size - 1][0] == group:
+                items[-size - 1][2] += sum(x[2] for x in items[-size:])
                 del items[-size:]
                 break
             if size > 1 and len(items) >= 3 * size and [x[0] for x in items[-3 * size:-size]] == 2 * last:
-                items[-3 * size:] = [[group, None, 1]]
+                items[-3 * size:] = [[group, None, sum(x[2] for x in items[-3 * size:])]]
                 break
-    return 1, items
+    return items
+
+
+def page_stream(page: str) -> Wrapper:
+    """A page as a wrapper of its own."""
+    return 1, [[key, text, 1] for key, text, _ in folded(page)]
 
 
 def align(a: Wrapper, b: Wrapper) -> Wrapper:
@@ -172,10 +193,55 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return first.groupBy("host").applyInArrow(merge, kind).select("host", "wrapper")
 
 
-def fixed_texts(wrapper: str | None) -> frozenset[str]:
-    """Texts that stand in the same place on every page of a host with enough pages to tell."""
-    pages, items = json.loads(wrapper) if wrapper else (0, [])
-    return frozenset(x[1] for x in items if x[0] == "#" and x[1] and x[2] == pages) if pages >= FEWEST_PAGES else frozenset()
+@lru_cache(maxsize=1024)
+def outline(wrapper: str) -> SequenceMatcher:
+    """Aligns pages with the items that at least half of a host's pages have."""
+    pages, items = json.loads(wrapper)
+    return SequenceMatcher(None, (), [x[0] for x in items if 2 * x[2] >= pages], autojunk=False)
+
+
+def number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def placed_blocks(page: str, wrapper: str) -> list[tuple[str, list[int]]]:
+    """Each text block with numbers that stand for this text in this place of the wrapper.
+
+    Texts in a repeated group have two places, counted from its start and from its
+    end. A text where the page departs from the wrapper has none.
+    """
+    items, matcher = folded(page), outline(wrapper)
+    matcher.set_seq1([x[0] for x in items])
+    item_at = {i + d: k + d for i, k, n in matcher.get_matching_blocks() for d in range(n)}
+    places: list[list[str]] = []
+    for i, (key, _, n) in enumerate(items):
+        at = item_at.get(i)
+        places += [[] if at is None else [f"{at}"] if key == "#" else [f"{at}+{k}", f"{at}-{n - k}"] for k in range(n)]
+    return [(text, [number(f"{place} {text}") for place in places[first]]) for text, first in text_blocks(page)]
+
+
+def host_furniture(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """``host, wrapper, fixed``: what stands in the same place on every page of a host with enough pages to tell.
+
+    ``fixed`` holds numbers of `placed_blocks`. Pages with the same text count once, so copies of an article do not
+    make it furniture.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [placed_blocks(*x) for x in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("host"), pa.array([number("\n".join(text for text, _ in row)) for row in rows], pa.int64()),
+                pa.array([[x for _, marks in row for x in marks] for row in rows], pa.list_(pa.int64()))], ["host", "page", "marks"])
+
+    telling = wrappers.where(F.get_json_object("wrapper", "$[0]").cast("long") >= FEWEST_PAGES)
+    seen = stored(pages.join(telling, "host").select("host", "html", "wrapper").mapInArrow(
+        run, "host string, page long, marks array<long>").groupBy("host", "page").agg(F.min("marks").alias("marks")), "places")
+    counted = seen.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= FEWEST_PAGES)
+    shared = seen.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= FEWEST_PAGES)
+    fixed = shared.join(counted, "host").where(F.col("n") == F.col("pages")).groupBy("host").agg(
+        F.collect_list("mark").alias("fixed"))
+    return telling.join(fixed, "host")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -187,18 +253,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit(""))
     known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lower(host).alias("host"))
-    wrappers = stored(host_wrappers(known.select("host", "html")), "wrappers")
+    texts = known.select("host", "html")
+    furniture = stored(host_furniture(texts, stored(host_wrappers(texts), "wrappers")), "furniture")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        furniture: dict[str | None, frozenset[str]] = {}
         for batch in batches:
             texts = []
-            for page, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-                if wrapper not in furniture:
-                    furniture = {wrapper: fixed_texts(wrapper)}
-                texts.append("\n\n".join(blocks(page, furniture[wrapper])))
+            for page, wrapper, fixed in zip(*(batch.column(x).to_pylist() for x in ("html", "wrapper", "fixed")), strict=True):
+                kept = blocks(page) if wrapper is None else [
+                    text for text, marks in placed_blocks(page, wrapper) if not set(fixed).intersection(marks)]
+                texts.append("\n\n".join(kept))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return known.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(
+    return known.join(furniture, "host", "left").select("page_id", "url", "html", "wrapper", "fixed").mapInArrow(
         run, "page_id long, url string, text string, n_chars long")

@@ -39,6 +39,19 @@ def test_main_text_drops_fixed_texts_of_a_host(spark):
     assert he.main_text(pages.limit(0)).count() == 0
 
 
+def test_unlabelled_furniture_goes_from_within_the_article(spark):
+    page = ("<body><article><h1>Title {0}</h1><div>Join our list</div>{1}<p>Last words</p></article><p>Join our list</p></body>")
+    rows = [(i, f"https://h.example.com/{i}", page.format(i, "".join(f"<p>Part {i}.{k}</p>" for k in range(3 + i % 4)))) for i in range(9)]
+    # The same words elsewhere in an article are its own; copies of one article are no template.
+    rows[4] = (4, rows[4][1], rows[4][2].replace("Part 4.1", "Join our list"))
+    rows += [(20 + i, f"https://copies.example.com/{i}", page.format(0, "<p>Text</p>")) for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text.split("\n\n") for r in he.main_text(pages).collect()}
+    assert all(got[i] == [f"Title {i}", *(f"Part {i}.{k}" for k in range(3 + i % 4))] for i in range(9) if i != 4)
+    assert got[4] == ["Title 4", "Part 4.0", "Join our list", "Part 4.2"]
+    assert all(got[20 + i] == ["Title 0", "Join our list", "Text", "Last words"] for i in range(9))
+
+
 def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/c/y.py", None),
             ("a/b/LICENSE.txt", "head\nLicensed under the Apache License, Version 2.0."), ("a/b/z.py", ""),
