@@ -40,6 +40,8 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement sponsored sponsor promo ban
 ARTICLE = frozenset(["article", "main"])
 LONGEST_GROUP = 8
 FEWEST_PAGES = 5
+# The share of a host's pages that must have a text in the same place. Error pages and misaligned ones lack it.
+COMMON_SHARE = 0.8
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -221,25 +223,26 @@ def placed_blocks(page: str, wrapper: str) -> list[tuple[str, list[int]]]:
 
 
 def host_furniture(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """``host, wrapper, fixed``: what stands in the same place on every page of a host with enough pages to tell.
+    """``host, wrapper, fixed``: what stands in the same place on most pages of a host with enough pages to tell.
 
     ``fixed`` holds numbers of `placed_blocks`. Pages with the same text count once, so copies of an article do not
-    make it furniture.
+    make it furniture; pages without text do not count.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [placed_blocks(*x) for x in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([
+            told = pa.RecordBatch.from_arrays([
                 batch.column("host"), pa.array([number("\n".join(text for text, _ in row)) for row in rows], pa.int64()),
                 pa.array([[x for _, marks in row for x in marks] for row in rows], pa.list_(pa.int64()))], ["host", "page", "marks"])
+            yield told.filter(pa.array(map(bool, rows), pa.bool_()))
 
     telling = wrappers.where(F.get_json_object("wrapper", "$[0]").cast("long") >= FEWEST_PAGES)
     seen = stored(pages.join(telling, "host").select("host", "html", "wrapper").mapInArrow(
         run, "host string, page long, marks array<long>").groupBy("host", "page").agg(F.min("marks").alias("marks")), "places")
     counted = seen.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= FEWEST_PAGES)
     shared = seen.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= FEWEST_PAGES)
-    fixed = shared.join(counted, "host").where(F.col("n") == F.col("pages")).groupBy("host").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= COMMON_SHARE * FEWEST_PAGES)
+    fixed = shared.join(counted, "host").where(F.col("n") >= COMMON_SHARE * F.col("pages")).groupBy("host").agg(
         F.collect_list("mark").alias("fixed"))
     return telling.join(fixed, "host")
 
@@ -253,7 +256,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit(""))
     known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lower(host).alias("host"))
-    texts = known.select("host", "html")
+    texts = known.select("host", "html").where(F.col("html").rlike(r"\S"))
     furniture = stored(host_furniture(texts, stored(host_wrappers(texts), "wrappers")), "furniture")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,20 @@ def test_unlabelled_furniture_goes_from_within_the_article(spark):
     assert all(got[20 + i] == ["Title 0", "Join our list", "Text", "Last words"] for i in range(9))
 
 
+def test_empty_and_failed_pages_do_not_keep_furniture(spark):
+    plain = "<body><div>Menu of {1}</div><h2>Story {0}</h2><div>All about us</div></body>"
+    rows = [(i, f"https://h.example.com/{i}", plain.format(i, "h")) for i in range(9)]
+    rows += [(20, "https://h.example.com/n", None), (21, "https://h.example.com/e", " "), (22, "https://h.example.com/c", "<p></p>"),
+             (23, "https://h.example.com/404", "<h1>Not found</h1>")]
+    # Half of a host's pages are too few for a template.
+    rows += [(30 + i, f"https://half.example.com/{i}", plain.format(i, "half" if i % 2 else i)) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in he.main_text(pages).collect()}
+    assert all(got[i] == f"Story {i}" for i in range(9))
+    assert [got[i] for i in range(20, 24)] == ["", "", "", "Not found"]
+    assert got[31] == "Menu of half\n\nStory 1" and got[32] == "Menu of 2\n\nStory 2"
+
+
 def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/c/y.py", None),
             ("a/b/LICENSE.txt", "head\nLicensed under the Apache License, Version 2.0."), ("a/b/z.py", ""),
