@@ -33,6 +33,22 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE_TAGS = frozenset("head title nav footer aside form button select textarea menu dialog".split())
+# End tags may be left out. A start tag ends these open elements, if none of the second set lies between.
+SCOPE = frozenset("table td th caption button object".split())
+ENDS = dict.fromkeys("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 "
+                     "h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split(),
+                     (frozenset(["p", "head"]), SCOPE)) | {
+    "body": (frozenset(["head"]), frozenset()),
+    "li": (frozenset(["li", "p"]), SCOPE | {"ul", "ol", "menu"}),
+    "dt": (frozenset(["dt", "dd", "p"]), SCOPE | {"dl"}),
+    "dd": (frozenset(["dt", "dd", "p"]), SCOPE | {"dl"}),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select"])),
+    "td": (frozenset(["td", "th"]), frozenset(["table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["table"])),
+    "tr": (frozenset(["td", "th", "tr"]), frozenset(["table"])),
+} | dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset("td th tr thead tbody tfoot caption".split()), frozenset(["table"])))
+TABLE_TAGS = frozenset("table thead tbody tfoot tr td th caption body html".split())
 # Words in class, id or role that name page furniture.
 ASIDE_WORDS = frozenset("ad ads advert advertisement sponsored sponsor promo banner nav navbar navigation menu breadcrumb "
                         "breadcrumbs sidebar footer cookie cookies consent notice notices popup modal newsletter subscribe "
@@ -54,6 +70,26 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             yield "close" if slash else "open", tag.lower(), attributes
 
 
+def still_open(path: list[str], kind: str, tag: str) -> int:
+    """How many of the open elements in ``path`` a start or end tag leaves open."""
+    if kind == "open":
+        ended, between = ENDS.get(tag, ((), ()))
+        left = len(path)
+        for i in range(left - 1, -1, -1) if ended else ():
+            if path[i] in ended:
+                left = i
+            elif path[i] in between:
+                break
+        return left
+    for i in range(len(path) - 1, -1, -1):
+        if path[i] == tag:
+            return i
+        # An inline end tag ends no block, and nothing but a table's own tags reaches out of a cell.
+        if tag in INLINE and path[i] not in INLINE or path[i] in SCOPE and tag not in TABLE_TAGS:
+            break
+    return len(path)
+
+
 def text_blocks(page: str) -> list[tuple[str, int]]:
     """Text blocks of the article, or of the whole page where none is marked, each with the place of its first text.
 
@@ -61,7 +97,8 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
     """
     found: list[tuple[bool, str, int]] = []
     parts: list[str] = []
-    skipped, depth, inside, place, first = "", 0, 0, 0, 0
+    path: list[str] = []
+    skipped, inside, place, first = 0, 0, 0, 0  # skipped: length of the path down to the element left out
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -77,17 +114,21 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
                     first = place
                 parts.append(value)
             place += shown
-        elif skipped:
-            if value == skipped:
-                depth += 1 if kind == "open" else -1
-                skipped = skipped if depth else ""
-        elif value in INLINE and not (kind == "open" and attributes and _aside(value, attributes, inside)):
+            continue
+        del path[still_open(path, kind, value):]
+        if len(path) < skipped:
+            skipped = 0
+        if kind == "open" and value not in VOID:
+            path.append(value)
+        if skipped:
+            continue
+        if value in INLINE and not (kind == "open" and attributes and _aside(value, attributes, inside)):
             if value == "br":
                 parts.append(" ")
         else:
             end_block()
             if kind == "open" and value not in VOID and _aside(value, attributes, inside):
-                skipped, depth = value, 1
+                skipped = len(path)
             elif value in ARTICLE:
                 inside = max(inside + (1 if kind == "open" else -1), 0)
     end_block()

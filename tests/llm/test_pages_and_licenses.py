@@ -18,6 +18,17 @@ def test_article_text():
     assert he.blocks("<p>cut <b") == ["cut"]
 
 
+def test_furniture_ends_where_its_end_tag_is_left_out():
+    assert he.blocks('<p class="ad">Buy<p>Text</p><p>More') == ["Text", "More"]
+    assert he.blocks('<ul><li class="ad">Buy <ul><li>now</ul> or never<li>One<li class="ad">Buy</ul>Two') == ["One", "Two"]
+    assert he.blocks('<div><p class="share">Share <b>this</div>Text') == ["Text"]
+    assert he.blocks('<dl><dt class="ad">Buy<dd>One<dd class="ad">Buy</dl><p class="ad">Buy<div>Two</div>') == ["One", "Two"]
+    assert he.blocks("<head><title>T</title><body>Text") == he.blocks("<head><title>T</title><p>Text") == ["Text"]
+    assert he.blocks('<datalist><option class="ad">Buy<option>One</datalist>') == ["One"]
+    assert he.blocks('<table><tr><td class="menu">Home<p>Help<td>Text<tr class="ad"><td>Buy</table>End') == ["Text", "End"]
+    assert he.blocks('<div class="ad"><div>Buy</div></p></b> now</div><b><div class="ad">Buy</b> it</div>Text') == ["Text"]
+
+
 def test_wrapper_has_groups_options_and_slots():
     one, two = (he.page_stream(f"<ul>{'<li>a</li>' * n}</ul>{extra}<p>{n}</p><i>same</i>") for n, extra in ((3, ""), (5, "<hr>")))
     pages, items = he.align(one, two)
