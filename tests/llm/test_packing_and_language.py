@@ -57,6 +57,27 @@ def test_neighbours_share_rare_words():
     assert shard.neighbours(2)[:2].tolist() == [2, 0]
 
 
+def test_related_documents_meet_from_anywhere_in_the_corpus(spark):
+    """Made-up pairs that share a rare word, 2,000 rows apart, in windows for about two documents."""
+    rng, half = random.Random(5), 2000
+    common = "river stone cloud maple copper lantern quiet seven".split()
+    rare = ["".join(rng.choices("bcdfgklmnprstvz", k=12)) for _ in range(half)]
+    texts = [" ".join([*rng.choices(common, k=4), rare[i % half], rare[i % half]]) for i in range(2 * half)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    sequences = defaultdict(set)
+    for r in packing.pack(docs, TOKENIZER, window=64).collect():
+        sequences[r.sequence_id].add(r.doc_id % half if r.doc_id < half else ~(r.doc_id % half))
+    met = {i for held in sequences.values() for i in held if ~i in held and i >= 0}
+    assert len(met) > half // 2
+
+
+def test_weights_count_the_whole_corpus():
+    few = [np.array(x) for x in ([1, 2], [1, 3], [2, 3])]
+    # Of the whole corpus, most documents hold 1 and few hold 2.
+    assert packing.Shard(few, packing.Corpus(100, 2.0, np.array([0, 90, 2, 50]))).neighbours(0)[1] == 2
+    assert packing.Shard(few, packing.Corpus(100, 2.0, np.array([0, 2, 90, 50]))).neighbours(0)[1] == 1
+
+
 def test_held_out_accuracy(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
