@@ -95,3 +95,17 @@ def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
 def test_each_template_finds_itself(spark):
     files = spark.createDataFrame([(k, f"text\n{v}.\nmore") for k, v in licenses.TEMPLATES.items()], "path string, text string")
     assert all(r.path == r.license for r in licenses.stated_licenses(files).collect())
+
+
+def test_headers_full_texts_and_reserved_rights(spark):
+    texts = {k.name: k.read_text("utf-8") for k in licenses.TEXTS.glob("*.txt")}
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as " \
+          "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n\nx = 1"
+    wanted = {"a/LICENSE": ("MIT", texts["MIT@.txt"].replace("<year>", "2020")), "a/own.py": (licenses.RESERVED, "x\nAll rights reserved."),
+              "a/tag.c": ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint x;"), "a/gnu.py": ("GPL", gnu),
+              "a/two.c": ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"), "a/x.py": ("MIT", "code"),
+              "b/README": ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
+              "c/COPYING": ("GPL", texts["GPL.3@.txt"]), "d/COPYING.LESSER": ("LGPL", texts["LGPL.2.1@.txt"]),
+              "e/LICENSE": ("Apache-2.0", texts["Apache-2.0@.txt"])}
+    files = spark.createDataFrame([(k, text) for k, (_, text) in wanted.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan(files).collect()} == {k: name for k, (name, _) in wanted.items()}
