@@ -11,12 +11,16 @@ from cohortstar.llm import (
     decontamination,
     html_extraction,
     language_id,
+    minhash,
     packing,
     simhash_dedup,
     substring_dedup,
     suffix_dedup,
     topk_search,
+    vector_codes,
+    vectors,
     warc,
+    whitening,
 )
 
 
@@ -41,8 +45,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth vector with all others."""
-    vectors = topk_search.whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=1024)
-    return topk_search.top_k(vectors, vectors.where(F.col("id") % 100 == 0), k=10)
+    whole = topk_search.whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=1024)
+    return topk_search.top_k(whole, whole.where(F.col("id") % 100 == 0), k=10)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +76,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extraction.main_text(table(spark, data_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprint of every document, how well it stands an edit, and the document's near-duplicate group."""
+    return minhash.fingerprint_report(table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every vector and the error it makes."""
+    usable = vectors.usable_vectors(table(spark, data_dir, "embeddings"), "embedding")
+    whole = usable.select("vec_id", "label", vectors.whole("embedding", scale=1024).alias("v"))
+    return vector_codes.compression_report(whole, "vec_id", "v", "label")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the eight leading principal components, scaled to variance one."""
+    usable = vectors.usable_vectors(table(spark, data_dir, "embeddings"), "embedding")
+    whole = usable.select("vec_id", vectors.whole("embedding", scale=1024, shift=100000).alias("v"))
+    return whitening.whitening_report(whole, "vec_id", "v", components=8)
