@@ -27,6 +27,7 @@ SHINGLE = 5
 GROUP_ROWS = 2000
 # How far an estimate from 128 values may lie below the similarity: five standard deviations at 0.8.
 SLACK = 0.18
+SLOTS = 1 << 22
 _RANDOM = np.random.default_rng(2024)
 FACTORS = _RANDOM.integers(0, 2**63, FUNCTIONS).astype(U) * U(2) + U(1)
 SHIFTS = _RANDOM.integers(0, 2**63, FUNCTIONS).astype(U)
@@ -86,27 +87,44 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("key", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "key long, fp array<long>, digest long")
 
 
-def similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a, b`` of keys whose texts have a Jaccard similarity of at least ``least``."""
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key, size, shingles``: the distinct shingles of the texts whose keys ``wanted`` lists, and of a few more.
+
+    Instead of the keys themselves, a table of SLOTS bits travels to the texts, so that these stay where they are.
+    """
+    taken = np.zeros(SLOTS, bool)
+    slots = wanted.select(F.pmod("key", F.lit(SLOTS)).cast("int").alias("slot")).distinct().toArrow().column("slot")
+    taken[slots.to_numpy()] = True
+    bits = np.packbits(taken)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_slots = np.unpackbits(bits).astype(bool)
         for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                values, at = shingles([one.encode(), other.encode()], SHINGLE)
-                one, other = np.unique(values[:at[1]]), np.unique(values[at[1]:])
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(both >= least * (len(one) + len(other) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            batch = batch.filter(pa.array(open_slots[batch.column("key").to_numpy() % SLOTS]))
+            known = [t.encode() for t in batch.column("text").to_pylist()]
+            for a, b in chunks(known):
+                values, at = shingles(known[a:b], SHINGLE)
+                sets = [np.unique(values[i:j]).view(np.int64) for i, j in zip(at[:-1], at[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(a, b - a), pa.array(list(map(len, sets)), pa.int32()),
+                                                  pa.array(sets, pa.list_(pa.int64()))], ["key", "size", "shingles"])
+
+    return stored(texts.select("key", "text").mapInArrow(run, "key long, size int, shingles array<long>"), "shingles")
+
 
-    sides = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("left")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("text").alias("right")), "b")
-    return sides.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a, b`` of keys whose shingle sets have a Jaccard similarity of at least ``least``."""
+    sides = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a").join(
+        sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
+    both = F.size(F.array_intersect("left", "right"))
+    return sides.where(both >= least * (F.size("left") + F.size("right") - both)).select("a", "b")
 
 
-def _linked_groups(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` that share a band but no ``root`` and whose fingerprints are nearly ``least`` alike.
+def _still_apart(members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` that share a band but no ``root`` and may be ``least`` alike.
 
-    Members of a band are compared within cells of bounded size; any two share one.
+    Members of a band are compared within cells of bounded size; any two share one. What
+    a text shares with another is at most what it shares with any (``common`` of its ``size``), which
+    rules out most pairs of texts that were edited separately.
     """
     split = F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int")
     open_bands = stored(members.groupBy("band").agg(split.alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -116,17 +134,19 @@ def _linked_groups(members: DataFrame, least: float) -> DataFrame:
                         lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
 
     def run(cell: pa.Table) -> pa.Table:
-        key, root = (cell.column(c).to_numpy() for c in ("key", "root"))
+        key, root, size, common = (cell.column(c).to_numpy() for c in ("key", "root", "size", "common"))
         prints = np.array(cell.column("fp").to_pylist(), np.int64).view(np.uint16).reshape(len(key), FUNCTIONS)
         a, b = [], []
         for i in range(len(key) - 1):
-            others = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+            most = np.minimum(common[i], common[i + 1:])
+            able = (root[i + 1:] != root[i]) & (most >= least * (size[i] + size[i + 1:] - most))
+            others = i + 1 + np.flatnonzero(able)
             near = others[likeness(prints[others], prints[i]) >= least - SLACK]
             a += [key[i]] * len(near)
             b += key[near].tolist()
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (members.join(open_bands, "band").select("band", "key", "root", "fp", F.explode(cells).alias("cell"))
+    return (members.join(open_bands, "band").select("band", "key", "root", "size", "common", "fp", F.explode(cells).alias("cell"))
             .groupBy("band", "cell").applyInArrow(run, "a long, b long").distinct())
 
 
@@ -141,17 +161,20 @@ def groups(prints: DataFrame, texts: DataFrame, least: float = 0.8) -> DataFrame
     same = ["digest", "fp"]
     distinct = stored(prints.groupBy(*same).agg(F.min("key").alias("key")), "distinct")
     cut = distinct.select("key", F.posexplode("fp").alias("place", "value")).select("key", F.xxhash64("place", "value").alias("band"))
-    shared = cut.groupBy("band").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = cut.groupBy("band").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = stored(cut.join(shared, "band").select("band", "first", "key"), "shared")
     near = stored(shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
-    edges = stored(similar(near, texts, least), "similar")
+    sets = shingle_sets(texts, shared.select("key"))
+    edges = stored(similar(near, sets, least), "similar")
     roots = components(edges).withColumnRenamed("id", "key")
-    members = shared.select("band", "key").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    apart = stored(_linked_groups(members.join(distinct.select("key", "fp"), "key"), least), "apart")
-    if not apart.isEmpty():
-        more = stored(similar(apart, texts, least), "more")
-        if not more.isEmpty():
-            roots = components(edges.unionByName(more)).withColumnRenamed("id", "key")
+    members = stored(shared.select("key").distinct().join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "members")
+    lone = (sets.join(members, "key", "left_semi").select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1").groupBy("key").agg(F.count(F.lit(1)).alias("lone")))
+    described = (members.join(sets.select("key", "size"), "key").join(distinct.select("key", "fp"), "key").join(lone, "key", "left")
+                 .withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0))))
+    more = stored(similar(_still_apart(shared.select("band", "key").join(described, "key"), least), sets, least), "more")
+    if not more.isEmpty():
+        roots = components(edges.unionByName(more)).withColumnRenamed("id", "key")
     named = distinct.join(roots, "key", "left").select(*same, F.coalesce("root", "key").alias("component"))
     return prints.join(named, same).select("key", "component")
 
