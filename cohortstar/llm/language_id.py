@@ -22,6 +22,8 @@ from cohortstar.llm.sequences import U, chunks, layout, mix
 
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
+# Characters handled at once; each needs about a hundred bytes for a moment.
+SLICE = 1 << 18
 UNKNOWN = "und"
 # Shares of a text's n-grams are far below one; this brings the weights to a size that few steps can learn.
 SCALE = 30.0
@@ -63,7 +65,7 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def sliced(texts: list[str | None]) -> Iterator[tuple[int, int, list[str]]]:
     whole = [t or "" for t in texts]
-    for a, b in chunks(whole):
+    for a, b in chunks(whole, SLICE):
         yield a, b, whole[a:b]
 
 
@@ -150,18 +152,21 @@ def follow_the_leader(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: i
 def fit(docs: DataFrame, per_language: int = 800) -> Model:
     """Learn from ``text, lang``; rows with a null in either teach nothing.
 
-    About ``per_language`` documents of each language, picked by a hash of their
-    text, are used for the regression, a fifth of them for the temperature only.
+    About ``per_language`` different texts of each language, picked by a hash, are used
+    for the regression, a fifth of them for the temperature only. Copies count as one,
+    and a language with few texts is shown them more often, so that each language learns as long.
     """
+    digest = F.xxhash64("text").alias("digest")
     known = docs.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r.lang: r["count"] for r in known.select("lang", digest).distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     n, spread = document_frequencies(known)
     rarity = SCALE * (np.log((n + 1) / (spread + 1)) + 1)
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))))
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)
+    pick = F.pmod("digest", F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)
+    picked = known.select("text", "lang", digest).where(pick).groupBy("lang", "digest").agg(F.min("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,14 +179,17 @@ def fit(docs: DataFrame, per_language: int = 800) -> Model:
                          for x in (pairs % BUCKETS, counts)]
                 yield pa.RecordBatch.from_arrays([pa.array(langs[a:b]), *lists], ["lang", "buckets", "counts"])
 
-    sample = known.where(pick).mapInArrow(run, "lang string, buckets array<int>, counts array<int>").toArrow()
+    sample = picked.select("text", "lang").mapInArrow(run, "lang string, buckets array<int>, counts array<int>").toArrow()
     rows = []
     for lang, at, counts in zip(*(sample.column(c) for c in ("lang", "buckets", "counts")), strict=True):
         at, counts = at.values.to_numpy(), counts.values.to_numpy()
         if len(at):
             rows.append((languages.index(lang.as_py()), np.append(at, BUCKETS), np.append(counts / counts.sum() * rarity[at], 1.0)))
     rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tolist()))
-    held, taught = rows[4::5], [r for i, r in enumerate(rows) if i % 5 != 4]
+    own = [[r for r in rows if r[0] == label] for label in range(len(languages))]
+    held = [r for group in own for r in group[4::5]]
+    most = max(map(len, own))
+    taught = [r for group in own for i, r in enumerate(group) if i % 5 != 4 for _ in range(most // len(group))]
     w = follow_the_leader(taught, len(languages))
     margins = [(label, value @ w[at]) for label, at, value in held or rows]
     grid = np.geomspace(0.02, 10, 60)

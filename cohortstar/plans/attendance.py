@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortstar.functions import parse_int_key
 from cohortstar.operators.joins import lookup
+from cohortstar.operators.selection import group_medians
 
 # Reasons a scan is set aside, in the order they are tested.
 REJECT_REASONS = ("bad student id", "bad session id", "unknown student", "unknown session",
@@ -87,9 +88,13 @@ def upload_delay(uploads: DataFrame) -> DataFrame:
     Scans without a readable session, a scan time or an upload time are left
     out. A delay is negative where the upload is stamped before the scan.
     """
-    days = F.timestamp_diff("MICROSECOND", "recorded_at", "uploaded_at") / F.lit(86_400_000_000)
+    day = 86_400_000_000
     timed = uploads.select(parse_int_key("session_id").alias("session_id"),
-                           F.to_date(F.date_trunc("month", "recorded_at")).alias("month"), days.alias("days"))
-    return timed.dropna().groupBy("session_id", "month").agg(
-        F.count(F.lit(1)).alias("scans"), F.avg("days").alias("average_days"),
-        F.median("days").alias("median_days"), F.max("days").alias("longest_days"))
+                           F.to_date(F.date_trunc("month", "recorded_at")).alias("month"),
+                           F.timestamp_diff("MICROSECOND", "recorded_at", "uploaded_at").alias("micros")).dropna()
+    medians = group_medians(timed, ["session_id", "month"], "micros", "middle")
+    totals = timed.groupBy("session_id", "month").agg(
+        F.count(F.lit(1)).alias("scans"), F.avg(F.col("micros") / day).alias("average_days"), F.max("micros").alias("longest"))
+    return totals.join(medians, ["session_id", "month"]).select(
+        "session_id", "month", "scans", "average_days", (F.col("middle") / day).alias("median_days"),
+        (F.col("longest") / day).alias("longest_days"))

@@ -72,12 +72,14 @@ def test_pages_licences_and_archives_keep_every_row(docs):
     assert licenses.scan(docs.withColumn("path", F.concat(F.lit("a/"), "doc_id"))).count() == len(EVERY_ID)
 
 
-def test_vectors_count_once_per_id(spark):
+def test_vectors_that_share_an_id_all_count(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (None, [1.0, 2.0]), (2, None), (3, [None, 1.0]), (4, []), (100, [0.5, 0.5]),
-            (200, [float("nan"), 0.0]), (5, [0.0, 1.0]), (5, [0.0, 0.5])]
+            (100, [3.0, 0.0]), (200, [float("nan"), 0.0]), (5, [0.0, 1.0]), (5, [0.0, 0.5])]
     vectors = topk_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, v array<float>"), "vec_id", "v", scale=2)
-    found = topk_search.top_k(vectors, vectors.where("id % 100 = 0"), k=10)
-    assert sorted(map(tuple, found.collect())) == [(100, 1, 1, 6), (100, 2, 5, 1)]
+    found = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in topk_search.top_k(vectors, vectors.where("id % 100 = 0"), k=10).collect())
+    small = [(1, 1, 6), (2, 1, 6), (3, 100, 6), (4, 5, 2), (5, 5, 1)]
+    large = [(1, 1, 12), (2, 1, 12), (3, 100, 6), (4, 5, 0), (5, 5, 0)]
+    assert found == sorted((100, *r) for r in small + large)
 
 
 def test_stages_keep_columns_and_one_row_of_each_group(spark, docs, scratch):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,13 +46,39 @@ def test_read_csv_quotes_and_missing_tokens(spark, scratch):
 def test_cp1252_file_is_decoded_whole(spark, scratch):
     text = '"Name","Note"\n"Zoé","price 5€ – “quoted”"\n"Ana","plain"\n'
     path = _write(os.path.join(scratch, "w.csv"), text, "cp1252")
-    assert csv_io.invalid_utf8_files(spark, path)
+    assert list(csv_io.utf8_by_file(spark, path).values()) == [False]
     got = [tuple(r) for r in csv_io.read_csv_fallback(spark, path).orderBy("_row").collect()]
     assert got == [(1, "Zoé", "price 5€ – “quoted”"), (2, "Ana", "plain")]
     utf8 = _write(os.path.join(scratch, "u.csv"), text, "utf-8")
     assert [tuple(r) for r in csv_io.read_csv_fallback(spark, utf8).orderBy("_row").collect()] == got
 
 
+@pytest.mark.parametrize("split, end", [(150, "\n"), (700, "\r\n"), (1 << 20, "\n")])
+def test_line_breaks_in_fields_are_read_by_many_tasks(spark, scratch, split, end):
+    """Fields with line breaks, quotes, blank lines and carriage returns, some longer than a split."""
+    rng = random.Random(split)
+    pieces = ["a", "é", ",", "\n", "\n\n", "\r\n", '"', '""', " ", "x" * 40]
+    folder = os.path.join(scratch, "many")
+    os.mkdir(folder)
+    want = []
+    for name in ("a.csv", "b.csv"):
+        rows = [["".join(rng.choices(pieces, k=rng.choice([1, 2, 9, 30]))) for _ in range(2)] for _ in range(60)]
+        lines = [",".join('"' + v.replace('"', '""') + '"' for v in r) for r in [["na\nme", "note"], *rows]]
+        _write(os.path.join(folder, name), end.join(lines[:30] + ["", ""] + lines[30:]) + end, "utf-8")
+        want += rows
+    one_task = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n").csv(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        df = csv_io.read_csv(spark, folder, multi_line=True, tokens=())
+        got = df.orderBy("_row").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert df.columns == ["_row", "na\nme", "note"]
+    assert [tuple(r) for r in got] == [(i, *r) for i, r in enumerate(want, 1)]
+    if end == "\n":
+        assert sorted(map(tuple, one_task.collect())) == sorted(tuple(r) for r in want)
+
+
 def test_write_csv_round_trip_keeps_text_exactly(spark, scratch):
     rows = [(" lead", 'say "hi", then\nleave', 1.25, dt.datetime(2024, 3, 10, 12, 0)),
             (None, "", None, None), ("tail ", "é", -0.5, dt.datetime(2021, 1, 1))]
