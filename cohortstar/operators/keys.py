@@ -19,9 +19,10 @@ from cohortstar.session import materialize
 def assign_surrogate_key(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
     """Add ``key`` numbering the rows 1..n without gaps in ``order``, which must be a total order.
 
-    ``df`` is computed once; the result does not depend on how it is partitioned.
+    ``df`` is computed once and stored, since range partitioning reads its input twice;
+    the result does not depend on how it is partitioned.
     """
-    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(materialize(df, "unnumbered").repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("_place", F.monotonically_increasing_id()), "numbered")
     # The upper bits of a place name the partition, the lower 33 count its rows from 0.
     part = F.shiftright("_place", 33)

@@ -21,9 +21,15 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortstar.session import materialize
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+BUCKET = "_bucket"
+MERGE_BUCKETS = 64
+
+
+def read_parquet_or_none(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None where nothing is stored yet; any other failure is raised."""
     try:
         reader = spark.read.schema(schema) if schema else spark.read
@@ -100,18 +106,30 @@ class TableSet:
         return self._write(tables, "append")
 
 
-def append_missing(spark: SparkSession, path: str, rows: DataFrame, keys) -> DataFrame:
-    """Append to the Parquet table at ``path`` the distinct ``rows`` it lacks on ``keys``.
+def append_missing(spark: SparkSession, path: str, rows: DataFrame, keys, buckets: int = MERGE_BUCKETS) -> DataFrame:
+    """Append to the table at ``path`` the distinct ``rows`` it lacks on ``keys``; return them.
 
-    Returns the rows that were added (read lazily from ``rows``; do not reuse
-    it after the write if ``rows`` depends on ``path``).
+    The table lies in ``buckets`` folders by a hash of its keys. A merge reads the keys of only
+    those folders that its rows fall into, so a few rows cost little however large the
+    table is. Every merge into a table must use the same number; read it with `read_merged`.
     """
-    existing = read_parquet_or_none(spark, path)
-    fresh = rows.dropDuplicates(list(keys))
-    if existing is not None:
-        fresh = fresh.join(existing.select(*keys), list(keys), "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return fresh
+    keys = list(keys)
+    fresh = materialize(rows.dropDuplicates(keys).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")), "merge")
+    existing = read_parquet_or_none(spark, path, fresh.select(*keys, BUCKET).schema)
+    if existing is None:
+        # An empty file gives the table its columns even if no row follows.
+        rows.limit(0).write.mode("append").parquet(f"{path}/{BUCKET}=0")
+    else:
+        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+        fresh = fresh.join(existing.where(F.col(BUCKET).isin(touched)).select(*keys), keys, "left_anti").select(fresh.columns)
+        fresh = materialize(fresh, "added")
+    fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    return fresh.drop(BUCKET)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `append_missing` keeps at ``path``."""
+    return spark.read.parquet(path).drop(BUCKET)
 
 
 def overwrite(df: DataFrame, path: str) -> None:

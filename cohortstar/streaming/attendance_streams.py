@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstar.functions import parse_int_key
-from cohortstar.sources.store import append_missing
+from cohortstar.sources.store import append_missing, read_merged
 from cohortstar.sources.tables import ATTENDANCE_LOG_SCHEMA
 
 # HyperLogLog sketch size: 2^14 buckets, about 0.8% standard error.
@@ -119,4 +119,4 @@ def run_attended_edges(spark: SparkSession, source_dir: str, roster: DataFrame,
     query = (scan_stream(spark, source_dir, glob, max_files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(edge_path).select("src", "dst")
+    return read_merged(spark, edge_path).select("src", "dst")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortstar.sources import csv as csv_io
-from cohortstar.sources.store import TableSet, append_missing
+from cohortstar.sources.store import TableSet, append_missing, read_merged
 
 
 def _write(path, text, encoding):
@@ -112,7 +112,21 @@ def test_append_missing_is_idempotent(spark, scratch):
     rows = spark.createDataFrame([(1, 2), (1, 2), (3, 4)], "src bigint, dst bigint")
     append_missing(spark, path, rows, ("src", "dst"))
     append_missing(spark, path, rows, ("src", "dst"))
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 2), (3, 4)]
+    assert sorted(map(tuple, read_merged(spark, path).collect())) == [(1, 2), (3, 4)]
+
+
+def test_small_merges_leave_other_folders_alone(spark, scratch):
+    path = os.path.join(scratch, "edges")
+    one = spark.createDataFrame([(7, 7)], "src bigint, dst bigint")
+    append_missing(spark, path, one, ("src", "dst"))
+    own = {f for f in os.listdir(path) if f.startswith("_bucket=")} - {"_bucket=0"}
+    append_missing(spark, path, spark.range(500).select(F.col("id").alias("src"), F.col("id").alias("dst")), ("src", "dst"))
+    folders = {f for f in os.listdir(path) if f.startswith("_bucket=")}
+    assert len(folders) > 50
+    for folder in folders - own:
+        # Made-up damage: a merge that looked into these folders would fail.
+        _write(os.path.join(path, folder, "part-damaged.parquet"), "no table", "utf-8")
+    assert append_missing(spark, path, one, ("src", "dst")).count() == 0
 
 
 def test_table_set_keeps_commit_order_within_a_second(spark, scratch):
