@@ -25,6 +25,7 @@ FUNCTIONS = 128
 BAND_VALUES = 4
 SHINGLE = 5
 GROUP_ROWS = 2000
+PARTNERS = 8
 # How far an estimate from 128 values may lie below the similarity: five standard deviations at 0.8.
 SLACK = 0.18
 SLOTS = 1 << 22
@@ -75,16 +76,18 @@ def hexadecimal(fp: str) -> Column:
     return F.concat_ws("", F.transform(fp, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")))
 
 
+def digests(texts: list[bytes]) -> pa.Array:
+    return pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in texts], pa.binary())
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``key, fp, digest``: bands and a 64-bit digest of each ``text``; null counts as empty."""
+    """``key, fp, digest``: bands and a 128-bit digest of each ``text``; null counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.encode() for t in batch.column("text").to_pylist()]
-            digest = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest(), "little", signed=True) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), bands(signatures(texts)), pa.array(digest, pa.int64())],
-                                             ["key", "fp", "digest"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), bands(signatures(texts)), digests(texts)], ["key", "fp", "digest"])
 
-    return docs.select("key", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "key long, fp array<long>, digest long")
+    return docs.select("key", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "key long, fp array<long>, digest binary")
 
 
 def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -119,12 +122,12 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return sides.where(both >= least * (F.size("left") + F.size("right") - both)).select("a", "b")
 
 
-def _still_apart(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` that share a band but no ``root`` and may be ``least`` alike.
+def _still_apart(members: DataFrame, least: float, most: int) -> DataFrame:
+    """Pairs ``a, b`` that share a band but no ``root`` and may be ``least`` alike; the ``most`` likeliest per text and band.
 
-    Members of a band are compared within cells of bounded size; any two share one. What
-    a text shares with another is at most what it shares with any (``common`` of its ``size``), which
-    rules out most pairs of texts that were edited separately.
+    ``cut`` marks texts with further candidates. Members of a band are compared within cells of
+    bounded size; any two share one. What a text shares with another is at most what it
+    shares with any (``common`` of its ``size``), which rules out many pairs at once.
     """
     split = F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int")
     open_bands = stored(members.groupBy("band").agg(split.alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -136,47 +139,58 @@ def _still_apart(members: DataFrame, least: float) -> DataFrame:
     def run(cell: pa.Table) -> pa.Table:
         key, root, size, common = (cell.column(c).to_numpy() for c in ("key", "root", "size", "common"))
         prints = np.array(cell.column("fp").to_pylist(), np.int64).view(np.uint16).reshape(len(key), FUNCTIONS)
-        a, b = [], []
-        for i in range(len(key) - 1):
-            most = np.minimum(common[i], common[i + 1:])
-            able = (root[i + 1:] != root[i]) & (most >= least * (size[i] + size[i + 1:] - most))
-            others = i + 1 + np.flatnonzero(able)
-            near = others[likeness(prints[others], prints[i]) >= least - SLACK]
-            a += [key[i]] * len(near)
-            b += key[near].tolist()
-        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        names, counts = np.unique(root, return_counts=True)
+        a, b, cut = [], [], []
+        # Of two texts that are apart, at least one is outside the largest group.
+        for i in np.flatnonzero(root != names[counts.argmax()]):
+            shared = np.minimum(common[i], common)
+            others = np.flatnonzero((root != root[i]) & (shared >= least * (size[i] + size - shared)))
+            like = likeness(prints[others], prints[i])
+            near = others[np.lexsort((key[others], -like))[:np.count_nonzero(like >= least - SLACK)]]
+            a += np.minimum(key[near[:most]], key[i]).tolist()
+            b += np.maximum(key[near[:most]], key[i]).tolist()
+            cut += [len(near) > most] * min(len(near), most)
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cut, pa.bool_())], ["a", "b", "cut"])
 
     return (members.join(open_bands, "band").select("band", "key", "root", "size", "common", "fp", F.explode(cells).alias("cell"))
-            .groupBy("band", "cell").applyInArrow(run, "a long, b long").distinct())
+            .groupBy("band", "cell").applyInArrow(run, "a long, b long, cut boolean").groupBy("a", "b").agg(F.bool_or("cut").alias("cut")))
 
 
 def groups(prints: DataFrame, texts: DataFrame, least: float = 0.8) -> DataFrame:
-    """``key, component``: near-duplicate groups of `fingerprints`, named by their smallest key.
+    """``digest, component``: the near-duplicate group of each distinct text of `fingerprints`, named by its smallest key.
 
-    Equal texts count once. In each band the members are first compared with its
-    smallest one, which joins most groups; only members that are still apart are
-    then compared with each other. Two texts of similarity 0.8 share no band
-    with a chance of one in twenty million.
+    In each band the members are first compared with its smallest one, which joins many
+    groups. Texts that are still apart are then compared with their likeliest
+    partners in other groups, with more of them in each round, until every candidate in another
+    group has been looked at. Two texts of similarity 0.8 share no band with a chance
+    of one in twenty million.
     """
-    same = ["digest", "fp"]
-    distinct = stored(prints.groupBy(*same).agg(F.min("key").alias("key")), "distinct")
+    first = F.min(F.struct("key", "fp")).alias("first")
+    distinct = stored(prints.groupBy("digest").agg(first).select("digest", "first.*"), "distinct")
     cut = distinct.select("key", F.posexplode("fp").alias("place", "value")).select("key", F.xxhash64("place", "value").alias("band"))
     shared = cut.groupBy("band").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = stored(cut.join(shared, "band").select("band", "first", "key"), "shared")
     near = stored(shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
     sets = shingle_sets(texts, shared.select("key"))
     edges = stored(similar(near, sets, least), "similar")
-    roots = components(edges).withColumnRenamed("id", "key")
-    members = stored(shared.select("key").distinct().join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "members")
+    members = stored(shared.select("key").distinct(), "members")
     lone = (sets.join(members, "key", "left_semi").select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
             .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1").groupBy("key").agg(F.count(F.lit(1)).alias("lone")))
-    described = (members.join(sets.select("key", "size"), "key").join(distinct.select("key", "fp"), "key").join(lone, "key", "left")
-                 .withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0))))
-    more = stored(similar(_still_apart(shared.select("band", "key").join(described, "key"), least), sets, least), "more")
-    if not more.isEmpty():
-        roots = components(edges.unionByName(more)).withColumnRenamed("id", "key")
-    named = distinct.join(roots, "key", "left").select(*same, F.coalesce("root", "key").alias("component"))
-    return prints.join(named, same).select("key", "component")
+    described = stored(members.join(sets.select("key", "size"), "key").join(distinct.select("key", "fp"), "key").join(lone, "key", "left")
+                       .select("key", "fp", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common")), "described")
+    most = PARTNERS
+    while True:
+        roots = stored(components(edges).withColumnRenamed("id", "key"), "roots")
+        rooted = described.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+        apart = stored(_still_apart(shared.select("band", "key").join(rooted, "key"), least, most), "apart")
+        found = stored(similar(apart.select("a", "b"), sets, least), "more")
+        edges = edges.unionByName(found)
+        if apart.where("cut").isEmpty():
+            break
+        most *= PARTNERS
+    if not found.isEmpty():
+        roots = components(edges).withColumnRenamed("id", "key")
+    return distinct.join(roots, "key", "left").select("digest", F.coalesce("root", "key").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -188,7 +202,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     rows = keyed(docs)
     texts = rows.select("key", F.coalesce("row.text", F.lit("")).alias("text"))
-    return rows.join(groups(stored(fingerprints(texts), "fingerprints"), texts, least), "key")
+    prints = stored(fingerprints(texts), "fingerprints")
+    return rows.join(prints.select("key", "digest"), "key").join(groups(prints, texts, least), "digest").select("key", "row", "component")
 
 
 def in_order(docs: DataFrame) -> DataFrame:
@@ -233,7 +248,7 @@ def edit_resistance(rows: DataFrame) -> DataFrame:
     ``rows`` come from `in_order`. Returns ``key, doc_id, n_chars, edited_sha256, fp, digest,
     edited_fp, near_edited, near_next``. A quarter is counted in code points, rounded down.
     """
-    schema = ("key long, doc_id long, n_chars long, edited_sha256 string, fp array<long>, digest long, edited_fp array<long>, "
+    schema = ("key long, doc_id long, n_chars long, edited_sha256 string, fp array<long>, digest binary, edited_fp array<long>, "
               "near_edited double, near_next double")
 
     def compared(keys: list, ids: list, texts: list[str], lone: list[bool]) -> pa.RecordBatch:
@@ -242,11 +257,10 @@ def edit_resistance(rows: DataFrame) -> DataFrame:
         plain = [t.encode() for t in texts]
         edited = [t.encode() for t in edited_pairs([texts[i] for i in own], [texts[i + 1] for i in own])]
         prints, after = signatures(plain), signatures(edited)
-        digest = [int.from_bytes(hashlib.blake2b(plain[i], digest_size=8).digest(), "little", signed=True) for i in own]
         return pa.RecordBatch.from_arrays([
             pa.array([keys[i] for i in own], pa.int64()), pa.array([ids[i] for i in own], pa.int64()),
             pa.array([len(texts[i]) for i in own], pa.int64()), pa.array([hashlib.sha256(t).hexdigest() for t in edited], pa.string()),
-            bands(prints[own]), pa.array(digest, pa.int64()), bands(after),
+            bands(prints[own]), digests([plain[i] for i in own]), bands(after),
             pa.array(likeness(prints[own], after)), pa.array(likeness(prints[own], prints[own + 1]))],
             ["key", "doc_id", "n_chars", "edited_sha256", "fp", "digest", "edited_fp", "near_edited", "near_next"])
 
@@ -271,6 +285,6 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     measured = stored(edit_resistance(rows), "measured")
     member = groups(measured.select("key", "fp", "digest"), rows)
     names = measured.select(F.col("key").alias("component"), F.col("doc_id").alias("component_id"))
-    return measured.join(member.join(names, "component"), "key").select(
+    return measured.join(member.join(names, "component"), "digest").select(
         "doc_id", "n_chars", "edited_sha256", hexadecimal("fp").alias("fingerprint"), hexadecimal("edited_fp").alias("edited_fingerprint"),
         "near_edited", "near_next", "component_id")

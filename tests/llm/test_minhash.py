@@ -57,6 +57,7 @@ def plain_groups(rows: list[tuple[int, str]], least: float) -> dict[int, int]:
 def test_groups_match_all_pairs(spark, monkeypatch, cell):
     """Chains of growing edits: many links miss the smallest member of their band."""
     monkeypatch.setattr(minhash, "GROUP_ROWS", cell)
+    monkeypatch.setattr(minhash, "PARTNERS", 2)
     rng = random.Random(3)
     rows = [(1000 + i, t) for i, t in enumerate(["", "", " ", None, "a b", "a b", "a b c"])]
     for start in range(6):
