@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstar.operators.joins import lookup, match_endpoints
+from cohortstar.plans.names import normalized_name
 from cohortstar.session import materialize
 
 
@@ -213,8 +214,7 @@ def students_without_attendance(roster: DataFrame, scans: DataFrame) -> DataFram
 def instructor_name_variants(sessions: DataFrame) -> DataFrame:
     """Instructor texts that differ as typed but agree after trimming and lower-casing."""
     typed = sessions.where(F.col("instructor").isNotNull()).select("instructor")
-    normalized = F.lower(F.regexp_replace("instructor", r"(?U)^\s+|\s+$", ""))
-    per_text = typed.groupBy(normalized.alias("normalized"), "instructor").agg(
+    per_text = typed.groupBy(normalized_name("instructor").alias("normalized"), "instructor").agg(
         F.count(F.lit(1)).alias("n"))
     return (per_text.groupBy("normalized")
             .agg(F.sort_array(F.collect_list("instructor")).alias("variants"),
