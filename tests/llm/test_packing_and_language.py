@@ -98,6 +98,17 @@ def test_texts_without_letters_and_empty_input(spark):
     assert language_id.identify(docs.limit(0), none).count() == 0
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    """One English text 3,000 times beside made-up sentences of French words; copies never exceed the sample."""
+    rng = random.Random(9)
+    french = "le chat mange une pomme dans la grande maison avec des amis et du fromage rouge".split()
+    english = "the quick brown fox jumps over the lazy dog while nobody was watching them"
+    rows = [(english, "en")] * 3000 + [(" ".join(rng.choices(french, k=12)), "fr") for _ in range(3000)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    told = language_id.identify(docs, language_id.fit(docs, per_language=100)).groupBy("lang", "lang_pred").count().collect()
+    assert {(r.lang, r.lang_pred): r["count"] for r in told} == {("en", "en"): 3000, ("fr", "fr"): 3000}
+
+
 @pytest.mark.parametrize("texts", [["ab", "", "b"], ["a"], ["", "x y"]])
 def test_grams_stay_within_a_text(texts):
     together = language_id.grams(texts)

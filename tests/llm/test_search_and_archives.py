@@ -104,7 +104,7 @@ def test_archives_give_every_page_back(spark, monkeypatch, scratch):
 
 
 def test_empty_tables(spark):
-    vectors = spark.createDataFrame([], "id long, v array<double>")
+    vectors = spark.createDataFrame([], "id long, row long, v array<double>")
     assert topk_search.top_k(vectors, vectors).count() == 0
     docs, items = (spark.createDataFrame([], f"{k} long, text string") for k in ("doc_id", "item_id"))
     assert decontamination.contaminated(docs, items).count() == 0
