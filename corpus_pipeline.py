@@ -20,8 +20,10 @@ LEAST_SCORE = 0.5
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language is more likely another than the best guess."""
-    told = language_id.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), language_id.fit(docs))
-    return told.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    told = language_id.identify(docs.select(others, "text"), language_id.fit(docs))
+    kept = told.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return kept.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
