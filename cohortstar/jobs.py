@@ -22,6 +22,7 @@ from cohortstar.session import fresh_work_path, materialize
 from cohortstar.sources import tables
 from cohortstar.sources.store import TableSet
 from cohortstar.streaming import attendance_streams as streams
+from cohortstar.streaming import summaries
 
 
 # ---------------------------------------------------------------- subscription helpers
@@ -405,3 +406,17 @@ def stream_attended_edges(spark: SparkSession, data_dir: str) -> DataFrame:
                                       tables.class_sessions(spark, data_dir), f"{root}/edges",
                                       f"{root}/checkpoint", glob="attendance_log*.parquet")
 
+
+
+def stream_attendance_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of students and sessions, kept current by a stream over the scan files."""
+    root = fresh_work_path(spark, "group_stream")
+    return summaries.run_attendance_components(spark, data_dir, tables.student_roster(spark, data_dir), tables.class_sessions(spark, data_dir),
+                                               f"{root}/groups", f"{root}/checkpoint", glob="attendance_log*.parquet")
+
+
+def stream_top_students_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three student names with the most scans, from a stream's bounded summary."""
+    root = fresh_work_path(spark, "top_stream")
+    return summaries.run_top_students(spark, data_dir, tables.student_roster(spark, data_dir), f"{root}/summaries", f"{root}/checkpoint",
+                                      glob="attendance_log*.parquet")
