@@ -44,7 +44,7 @@ def subscription_kpis(flat: DataFrame, with_completion: bool = False) -> DataFra
     return flat.agg(*measures(flat, with_completion, "total_subscriptions"))
 
 
-def _outcome() -> Column:
+def outcome() -> Column:
     return (F.when(F.col("SubscriptionHasDiploma") == 1, F.lit("success"))
             .when(F.col("SubscriptionHasDiploma") == 0, F.lit("churn")))
 
@@ -55,7 +55,7 @@ def diploma_completion(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The share divides by the group's total, computed by a window over the few
     aggregated rows, not over the input.
     """
-    counts = flat.groupBy(*by, _outcome().alias("outcome")).agg(rows(flat).alias("subscriptions"))
+    counts = flat.groupBy(*by, outcome().alias("outcome")).agg(rows(flat).alias("subscriptions"))
     total = F.sum("subscriptions").over(Window.partitionBy(*by) if by else Window.partitionBy())
     return counts.select(*by, "outcome", "subscriptions",
                          (F.col("subscriptions") / total).alias("share"))
@@ -110,10 +110,8 @@ def demographic_breakdown(flat: DataFrame, by: str) -> DataFrame:
     raise ValueError(f"unknown breakdown {by!r}")
 
 
-def filter_subscriptions(flat: DataFrame, countries: Sequence[str] | None = None,
-                         industries: Sequence[str] | None = None,
-                         has_diploma: int | None = None, start: date | None = None,
-                         end: date | None = None) -> DataFrame:
+def filter_condition(countries: Sequence[str] | None = None, industries: Sequence[str] | None = None,
+                     has_diploma: int | None = None, start: date | None = None, end: date | None = None) -> Column:
     """Dashboard filters, ANDed; the start-date range covers whole days, both ends included."""
     cond = F.lit(True)
     if countries is not None:
@@ -127,7 +125,12 @@ def filter_subscriptions(flat: DataFrame, countries: Sequence[str] | None = None
         cond = cond & (day >= F.lit(start))
     if end is not None:
         cond = cond & (day <= F.lit(end))
-    return flat.where(cond)
+    return cond
+
+
+def filter_subscriptions(flat: DataFrame, **filters) -> DataFrame:
+    """Report rows that pass the `filter_condition`."""
+    return flat.where(filter_condition(**filters))
 
 
 def filtered_kpis(flat: DataFrame, **filters) -> DataFrame:

@@ -270,6 +270,34 @@ def flatten_star(star: Star, with_instructor: bool = False) -> DataFrame:
     return flat.select(*(FLAT_COLUMNS_WITH_INSTRUCTOR if with_instructor else FLAT_COLUMNS))
 
 
+MEASURED = ("SubscriptionStartDate", "SubscriptionProgress", "SubscriptionHasDiploma")
+
+
+def offering_copies(offered: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """How many offering rows each cohort code has, per value of the offering ``columns``: ``GroupName, *columns, _o``.
+
+    ``offered`` holds offering and instructor attributes; repeated rows count once.
+    """
+    contact = ["InstructorFullName", "InstructorEmail"]
+    instructors = offered.select(*INSTRUCTOR_ATTRS).distinct().groupBy(*contact).agg(F.count(F.lit(1)).alias("_i"))
+    offerings = lookup(offered.select(*OFFERING_ATTRS, *contact).distinct(), instructors, contact, ["_i"])
+    return offerings.groupBy("GroupName", *columns).agg(F.sum("_i").alias("_o"))
+
+
+def student_copies(students: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """How many student rows each name has, per value of the student ``columns``: ``Student, *columns, _s``."""
+    return students.select(*STUDENT_ATTRS).distinct().groupBy("Student", *columns).agg(F.count(F.lit(1)).alias("_s"))
+
+
+def matched_report(lines: DataFrame, per_code: DataFrame, per_name: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Report rows of counted lines (``GroupName, Student, *MEASURED, _n``), each once with its number of ``copies``."""
+    of_code, of_name = ([c for c in df.columns[1:]] for df in (per_code, per_name))
+    matched = lookup(lookup(lines, per_code, ["GroupName"], of_code), per_name, ["Student"], of_name)
+    return matched.select(*columns, *MEASURED, F.year("SubscriptionStartDate").alias("StartYear"),
+                          F.month("SubscriptionStartDate").alias("StartMonth"),
+                          (F.col("_n") * F.col("_o") * F.col("_s")).alias("copies"))
+
+
 def counted_report(clean: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The flat report's dates and measures with some of its descriptive columns, equal rows counted.
 
@@ -278,20 +306,10 @@ def counted_report(clean: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     Those rows are counted here per code and per name, so the report is never
     expanded and no keys are assigned; ``copies`` holds the number of report rows.
     """
-    contact = ["InstructorFullName", "InstructorEmail"]
-    instructors = clean.select(*INSTRUCTOR_ATTRS).distinct().groupBy(*contact).agg(F.count(F.lit(1)).alias("_i"))
-    offerings = lookup(clean.select(*OFFERING_ATTRS, *contact).distinct(), instructors, contact, ["_i"])
-    of_offering = [c for c in columns if c in OFFERING_ATTRS and c != "GroupName"]
-    of_student = [c for c in columns if c in STUDENT_ATTRS and c != "Student"]
-    per_code = offerings.groupBy("GroupName", *of_offering).agg(F.sum("_i").alias("_o"))
-    per_name = (clean.select(*STUDENT_ATTRS).distinct().groupBy("Student", *of_student)
-                .agg(F.count(F.lit(1)).alias("_s")))
-    measured = ["SubscriptionStartDate", "SubscriptionProgress", "SubscriptionHasDiploma"]
-    lines = clean.groupBy("GroupName", "Student", *measured).agg(F.count(F.lit(1)).alias("_n"))
-    matched = lookup(lookup(lines, per_code, ["GroupName"], ["_o", *of_offering]), per_name, ["Student"], ["_s", *of_student])
-    return matched.select(*columns, *measured, F.year("SubscriptionStartDate").alias("StartYear"),
-                          F.month("SubscriptionStartDate").alias("StartMonth"),
-                          (F.col("_n") * F.col("_o") * F.col("_s")).alias("copies"))
+    per_code = offering_copies(clean, [c for c in columns if c in OFFERING_ATTRS and c != "GroupName"])
+    per_name = student_copies(clean, [c for c in columns if c in STUDENT_ATTRS and c != "Student"])
+    lines = clean.groupBy("GroupName", "Student", *MEASURED).agg(F.count(F.lit(1)).alias("_n"))
+    return matched_report(lines, per_code, per_name, columns)
 
 
 def offering_fanout(clean: DataFrame, dim_course_offering: DataFrame) -> DataFrame:
