@@ -21,6 +21,8 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "GPL": "This work is licensed under the GNU General Public License, version 3",
     "LGPL": "This library is licensed under the GNU Lesser General Public License, version 3",
+    "AGPL": "This work is licensed under the GNU Affero General Public License, version 3",
+    "ISC": "Released under the ISC License",
     "BSD": "Redistribution and use in source and binary forms are permitted under the BSD License",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
     "CC-BY-NC": "Licensed under CC BY-NC 4.0",
@@ -35,14 +37,20 @@ HEADERS = [
                    "the License. You may obtain a copy of the License at"),
     ("GPL", GNU.format("program", "")),
     ("LGPL", GNU.format("library", "Lesser")),
+    ("AGPL", GNU.format("program", "Affero")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
 ] + [(name, f"This project is licensed under the {title} License - see the LICENSE file for details.") for name, title in (
     ("MIT", "MIT"), ("Apache-2.0", "Apache"), ("BSD", "BSD"), ("GPL", "GNU General Public"), ("LGPL", "GNU Lesser General Public"),
-    ("MPL-2.0", "Mozilla Public"))]
+    ("AGPL", "GNU Affero General Public"), ("ISC", "ISC"), ("MPL-2.0", "Mozilla Public"))]
 # Full texts; the file name up to "@" is the licence, with a version after a dot where the name leaves it out.
 TEXTS = Path(__file__).parent / "license_texts"
+# Families whose versions are different licences; the statement itself says which one it means.
+VERSIONED = ("GPL", "LGPL", "AGPL")
+VERSION = r"(?i)\b(?:version|v\.?)\s*(\d+)(\.\d+)?"
+# The text of this licence is that of the plain one but for its title and a section.
+AFFERO_TITLE = r"(?i)^\s*GNU AFFERO GENERAL PUBLIC LICENSE"
 RESERVED = "All rights reserved"
 COMMENT_MARK = r"(?m)^[ \t]*(?:/{2,}|/?\*+/?|#+|-{2,}|;+|<!--)[ \t]?"
 SPDX = r"(?i)SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)"
@@ -72,13 +80,15 @@ def statements(files: DataFrame) -> DataFrame:
 def stated_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     """``path, license, score``: the best match for each file with a statement of cosine ``least`` or more.
 
+    Licences of the GNU family carry the version that the statement names, as in "GPL-3.0".
     A file that only reserves all rights gets `RESERVED`. Inverse document frequencies count all statements of the corpus. Equal lines
     are scored once. Ties go to the first name.
     """
     # Digests stand for the texts from here on, so that a long one is not repeated for each of its words.
     found = stored(statements(files).select(
         "path", F.regexp_extract("line", SPDX, 1).alias("tag"), F.col("line").rlike(f"(?i){RESERVED}").alias("reserved"),
-        F.md5("line").alias("line"), "words"), "statements")
+        F.concat(F.regexp_extract("line", VERSION, 1), F.regexp_extract("line", VERSION, 2)).alias("version"),
+        F.col("line").rlike(AFFERO_TITLE).alias("affero"), F.md5("line").alias("line"), "words"), "statements")
     lines = stored(found.groupBy("line").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("n")), "lines")
     total = lines.agg(F.sum("n")).first()[0] or 0
     templates = files.sparkSession.createDataFrame(
@@ -101,12 +111,17 @@ def stated_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
         "score", F.round(F.col("ab") / (F.col("a") * F.col("b")), 6))
     best = stored(scored.where(F.col("score") >= least).groupBy("line").agg(
         F.min(F.struct((-F.col("score")).alias("minus"), "license")).alias("best")), "scored")
-    tag = F.regexp_replace("tag", r"(?i)^(L?GPL|BSD|CC-BY(?:-NC|-SA)?)-\d\S*$", "$1")
+    tag = F.regexp_replace("tag", r"(?i)^(BSD|CC-BY(?:-NC|-SA)?)-\d\S*$", "$1")
+    tag = F.regexp_replace(tag, r"(?i)^([AL]?GPL-\d+(?:\.\d+)?)\S*$", "$1")
     tagged = found.where("tag != ''").select("path", F.struct(F.lit(-1.0).alias("minus"), tag.alias("license")).alias("best"))
     # Zero sorts after every match, so a licence in the same file goes first.
     reserved = found.where("reserved").select(
         "path", F.struct(F.lit(0.0).alias("minus"), F.lit(RESERVED).alias("license")).alias("best"))
-    matched = found.select("path", "line").join(best, "line").select("path", "best")
+    family = F.when(F.col("affero") & (F.col("best.license") == "GPL"), "AGPL").otherwise(F.col("best.license"))
+    version = F.when(F.col("version").contains("."), F.col("version")).otherwise(F.concat("version", F.lit(".0")))
+    exact = F.when(family.isin(*VERSIONED) & (F.col("version") != ""), F.concat_ws("-", family, version)).otherwise(family)
+    matched = found.select("path", "line", "version", "affero").join(best, "line").select(
+        "path", F.struct("best.minus", exact.alias("license")).alias("best"))
     return matched.unionByName(tagged).unionByName(reserved).groupBy("path").agg(F.min("best").alias("best")).select(
         "path", "best.license", F.when(F.col("best.minus") == 0, 1.0).otherwise(-F.col("best.minus")).alias("score"))
 

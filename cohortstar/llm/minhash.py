@@ -167,7 +167,8 @@ def groups(prints: DataFrame, texts: DataFrame, least: float = 0.8) -> DataFrame
     """
     first = F.min(F.struct("key", "fp")).alias("first")
     distinct = stored(prints.groupBy("digest").agg(first).select("digest", "first.*"), "distinct")
-    cut = distinct.select("key", F.posexplode("fp").alias("place", "value")).select("key", F.xxhash64("place", "value").alias("band"))
+    # Dealt out once, for the smallest member of each band and for the join with it.
+    cut = distinct.select("key", F.posexplode("fp").alias("place", "value")).select("key", F.xxhash64("place", "value").alias("band")).repartition("band")
     shared = cut.groupBy("band").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = stored(cut.join(shared, "band").select("band", "first", "key"), "shared")
     near = stored(shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "pairs")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -53,6 +54,11 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])][len(HTTP):]
 
 
+def arrow_address(folder: str) -> str:
+    """The address of a folder as Arrow writes it; Hadoop has other names for S3."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 class Bundle:
     """Writes one bundle; ``add`` returns the frame and offset a record will have."""
 
@@ -126,7 +132,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, folder: str | None =
         "page_id", "url", "html", "sha1", F.when(F.col("page_id") < F.col("kept"), F.col("kept")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = FileSystem.from_uri(arrow_address(folder))
         files.create_dir(root, recursive=True)
         bundle, name, rows = None, "", []
         for batch in batches:
@@ -172,7 +178,7 @@ def read_archives(index: DataFrame) -> DataFrame:
             rows = []
             for folder, bundle, frame, at, size in zip(*(batch.column(k).to_pylist() for k in range(5)), strict=True):
                 if name != (folder, bundle):
-                    files, root = FileSystem.from_uri(folder)
+                    files, root = FileSystem.from_uri(arrow_address(folder))
                     reader, name = BundleReader(files, f"{root}/{bundle}"), (folder, bundle)
                 fields, payload = parse(reader.frame(frame)[at:at + size])
                 digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+
 from cohortstar.llm import html_extraction as he
 from cohortstar.llm import licenses
 
@@ -87,14 +92,15 @@ def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
     assert len(got) == len(rows)
     by = {r.path: (r.license, r.basis, r.source) for r in got}
     assert by["a/x.py"] == ("MIT", "inherited", "a/LICENSE") and by["a/b/c/y.py"] == ("Apache-2.0", "inherited", "a/b/LICENSE.txt")
-    assert by["a/b/z.py"][0] == "Apache-2.0" and by["a/b/own.py"] == ("GPL", "stated", None)
+    assert by["a/b/z.py"][0] == "Apache-2.0" and by["a/b/own.py"] == ("GPL-3.0", "stated", None)
     assert by["q/lost.py"] == by["top.py"] == by[None] == by["ab/n.py"] == (None, None, None)
     assert licenses.scan(files.limit(0)).count() == 0
 
 
 def test_each_template_finds_itself(spark):
     files = spark.createDataFrame([(k, f"text\n{v}.\nmore") for k, v in licenses.TEMPLATES.items()], "path string, text string")
-    assert all(r.path == r.license for r in licenses.stated_licenses(files).collect())
+    wanted = {k: f"{k}-3.0" if k in licenses.VERSIONED else k for k in licenses.TEMPLATES}
+    assert {r.path: r.license for r in licenses.stated_licenses(files).collect()} == wanted
 
 
 def test_headers_full_texts_and_reserved_rights(spark):
@@ -102,10 +108,41 @@ def test_headers_full_texts_and_reserved_rights(spark):
     gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as " \
           "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n\nx = 1"
     wanted = {"a/LICENSE": ("MIT", texts["MIT@.txt"].replace("<year>", "2020")), "a/own.py": (licenses.RESERVED, "x\nAll rights reserved."),
-              "a/tag.c": ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint x;"), "a/gnu.py": ("GPL", gnu),
+              "a/tag.c": ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint x;"), "a/gnu.py": ("GPL-3.0", gnu),
               "a/two.c": ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"), "a/x.py": ("MIT", "code"),
               "b/README": ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
-              "c/COPYING": ("GPL", texts["GPL.3@.txt"]), "d/COPYING.LESSER": ("LGPL", texts["LGPL.2.1@.txt"]),
+              "c/COPYING": ("GPL-3.0", texts["GPL.3@.txt"]), "d/COPYING.LESSER": ("LGPL-2.1", texts["LGPL.2.1@.txt"]),
+              "f/COPYING": ("GPL-2.0", texts["GPL.2@.txt"]), "f/two.py": ("GPL-2.0", gnu.replace("version 3", "version 2")),
+              "g/COPYING": ("AGPL-3.0", texts["GPL.3@.txt"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)
+                                                         .replace("GNU General Public", "GNU Affero General Public")),
+              "g/h.py": ("AGPL-3.0", gnu.replace("GNU General", "GNU Affero General")), "h/LICENSE": ("ISC", texts["ISC@.txt"]),
+              "h/tag.c": ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"), "h/tag3.c": ("AGPL-3.0", "// SPDX-License-Identifier: AGPL-3.0-or-later"),
               "e/LICENSE": ("Apache-2.0", texts["Apache-2.0@.txt"])}
     files = spark.createDataFrame([(k, text) for k, (_, text) in wanted.items()], "path string, text string")
     assert {r.path: r.license for r in licenses.scan(files).collect()} == {k: name for k, (name, _) in wanted.items()}
+
+
+def plain_scores(lines: list[str]) -> dict[str, float]:
+    """The best cosine of each line with any known text, by plain word weights."""
+    split = lambda text: [w for w in re.split(r"(?:[^a-z\-]|-(?![a-z])|(?<![a-z])-)+", text.lower()) if w]
+    spread = Counter(w for line in lines for w in set(split(line)))
+
+    def weights(text: str) -> dict[str, float]:
+        return {w: n * (math.log((len(lines) + 1) / (spread[w] + 1)) + 1) for w, n in Counter(split(text)).items()}
+
+    def cosine(a: dict, b: dict) -> float:
+        return sum(x * b.get(w, 0) for w, x in a.items()) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    known = [weights(text) for _, text in licenses.known_texts()]
+    return {line: max(cosine(weights(line), k) for k in known) for line in lines}
+
+
+def test_scores_equal_plain_cosines(spark):
+    """Made-up statements near and far from the known ones, one to a file."""
+    rng = random.Random(6)
+    lines = sorted({" ".join(w for w in text.split() if rng.random() < 0.8) + rng.choice(["", " of rivers and stones", " license"])
+                    for _, text in licenses.HEADERS + list(licenses.TEMPLATES.items()) for _ in range(2)})
+    lines = [x for x in lines if re.search(licenses.STATEMENT, x)]
+    got = {r.path: r.score for r in licenses.stated_licenses(spark.createDataFrame([(x, x) for x in lines], "path string, text string")).collect()}
+    want = {x: round(s, 6) for x, s in plain_scores(lines).items() if s >= 0.6}
+    assert got.keys() == want.keys() and all(abs(got[x] - want[x]) < 2e-6 for x in want) and len(want) > 20

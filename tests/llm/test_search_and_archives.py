@@ -110,3 +110,8 @@ def test_empty_tables(spark):
     assert decontamination.contaminated(docs, items).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages)).count() == 0
+
+
+def test_object_stores_are_found_by_their_hadoop_names():
+    assert warc.arrow_address("s3a://bucket/some/folder") == "s3://bucket/some/folder"
+    assert warc.arrow_address("file:///some/s3a://folder") == "file:///some/s3a://folder"
