@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ from cohortstar.llm.storage import stored
 
 SHARD_TAILS = 1024
 CACHED_WORDS = 400_000
+# How byte-level vocabularies write a blank.
+BLANK = "\u0120"
 KEY_TERMS = 8
 K1, B = 1.2, 0.75
 
@@ -38,12 +41,15 @@ class Encoder:
     """Token ids as little-endian 32-bit bytes, with words encoded once and kept.
 
     Byte-level BPE never joins a blank to what stands before it, so a text
-    without double blanks is the sum of its blank-led words.
+    without double blanks is the sum of its blank-led words. New words are encoded
+    in one line; each starts at the next token that begins with a blank.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.leads[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(BLANK)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -55,7 +61,14 @@ class Encoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         new = [w for w in set(rest) if w not in self.words]
-        self.words.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        if "" in new:
+            # The blank that ends a text.
+            new.remove("")
+            self.words[""] = self._encode([" "])[0]
+        if new:
+            line = self._encode([" " + " ".join(new)])[0]
+            at = [*(4 * np.flatnonzero(self.leads[np.frombuffer(line, "<u4")])).tolist(), len(line)]
+            self.words.update(zip(new, (line[a:b] for a, b in pairwise(at)), strict=True))
         return self._encode([head])[0] + b"".join(map(self.words.__getitem__, rest))
 
 
