@@ -155,7 +155,6 @@ def sessions_of_student(roster: DataFrame, scans: DataFrame, sessions: DataFrame
     """``(session_id, date)`` per scan of every student with exactly that name; repeats kept."""
     named = roster.where(F.col("name") == F.lit(name)).select("student_id")
     mine = lookup(scans, named, ["student_id"], [], how="left_semi", null_safe=False)
-    # Salting by the whole scan (not the session key alone) lets a hot session spread over tasks.
     return lookup(mine, sessions, ["session_id"], ["date"], how="inner", null_safe=False).select("session_id", "date")
 
 
