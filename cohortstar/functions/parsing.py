@@ -78,12 +78,15 @@ def parse_int_key(c: Column | str) -> Column:
     ``'-3.7'`` gives -3). Anything else, or a value outside the 64-bit range,
     gives null.
     """
-    text = F.trim(_col(c), F.lit(" \t\n\r\f\u000b"))
+    c = _col(c)
+    # Most ids are plain numbers, which need no pattern.
+    plain = c.try_cast("bigint")
+    text = F.trim(c, F.lit(" \t\n\r\f\u000b"))
     well_formed = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
     whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
     value = F.when(F.length(F.ltrim(whole, F.lit("+-"))) == 0, F.lit(0).cast("bigint")) \
         .otherwise(whole.try_cast("bigint"))
-    return F.when(well_formed, value)
+    return F.when(plain.cast("string") == c, plain).when(well_formed, value)
 
 
 def date_parts(c: Column | str, prefix: str = "") -> list[Column]:

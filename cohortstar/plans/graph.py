@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstar.operators.joins import lookup, match_endpoints
+from cohortstar.operators.spreading import spread
 from cohortstar.plans.names import normalized_name
 from cohortstar.session import materialize
 
@@ -39,11 +40,12 @@ def edges_attended(scans: DataFrame, roster: DataFrame, sessions: DataFrame) ->
     """Distinct (student, session) pairs of parsed scans whose two endpoints exist.
 
     Pairs are deduplicated before the endpoint checks, so a session holding a
-    large share of the scans reaches the semi-joins as one row per student.
+    large share of the scans reaches the semi-joins as one row per student. A
+    student's pairs stay together, so counting students later moves few rows.
     """
     pairs = (scans.where(F.col("student_id").isNotNull() & F.col("session_id").isNotNull())
-             .select(F.col("student_id").alias("src"), F.col("session_id").alias("dst"))
-             .distinct())
+             .select(F.col("student_id").alias("src"), F.col("session_id").alias("dst")))
+    pairs = spread(pairs, ["src"], scans.count()).distinct()
     return match_endpoints(pairs, roster, sessions, src_key="student_id", dst_key="session_id")
 
 
@@ -177,7 +179,8 @@ def students_per_session(sessions: DataFrame, scans: DataFrame) -> DataFrame:
 
 def unique_students_per_module(sessions: DataFrame, scans: DataFrame) -> DataFrame:
     """Distinct non-null student ids per module among joined scans; a null module is a group."""
-    pairs = scans.where(F.col("session_id").isNotNull()).select("session_id", "student_id").distinct()
+    pairs = scans.where(F.col("session_id").isNotNull()).select("session_id", "student_id")
+    pairs = spread(pairs, ["student_id"], scans.count()).distinct()
     joined = lookup(pairs, sessions, ["session_id"], ["module"], how="inner", null_safe=False)
     return joined.groupBy("module").agg(F.count_distinct("student_id").alias("unique_students"))
 
@@ -294,14 +297,15 @@ def module_co_attendance(sessions: DataFrame, attended: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def _star_step(edges: DataFrame, large: bool) -> DataFrame:
+def _star_step(edges: DataFrame, large: bool, rows: int) -> DataFrame:
     """One large-star or small-star step over an undirected edge set ``(a, b)``.
 
     Large-star links every neighbour above a vertex to the smallest vertex of
     its closed neighbourhood; small-star links every vertex and its lower
-    neighbours to the smallest of them. Self-loops are dropped.
+    neighbours to the smallest of them. Self-loops are dropped, repeats are not.
     """
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = spread(both, ["a"], 2 * rows).distinct()
     if large:
         low = both.groupBy("a").agg(F.min("b").alias("m"))
         movers = both.where(F.col("b") > F.col("a"))
@@ -313,7 +317,7 @@ def _star_step(edges: DataFrame, large: bool) -> DataFrame:
         linked = lookup(lower, low, ["a"], ["m"], how="inner", null_safe=False)
         out = linked.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).unionByName(
             low.select("a", F.least("a", "m").alias("b")))
-    return out.where(F.col("a") != F.col("b")).distinct()
+    return out.where(F.col("a") != F.col("b"))
 
 
 def attendance_components(attended: DataFrame, max_iterations: int = 1000) -> DataFrame:
@@ -330,22 +334,26 @@ def attendance_components(attended: DataFrame, max_iterations: int = 1000) -> Da
     written to the checkpoint folder so lineage stays one round deep, and the
     loop fails rather than return unfinished labels after ``max_iterations``.
     """
-    edges = materialize(attended.select("src", "dst").distinct())
+    edges = materialize(attended.select("src", "dst"))
+    pairs = edges.count()
     anchor = materialize(edges.groupBy("dst").agg(F.min("src").alias("m")))
     linked = lookup(edges, anchor, ["dst"], ["m"], how="inner", null_safe=False)
-    graph = materialize(linked.select(F.col("src").alias("a"), F.col("m").alias("b"))
-                        .where(F.col("a") != F.col("b")).distinct())
+    linked = linked.select(F.col("src").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
+    graph = materialize(spread(linked, ["a"], pairs).distinct())
+    rows = graph.count()
     for _ in range(max_iterations):
-        nxt = materialize(_star_step(_star_step(graph, large=True), large=False))
-        same = (nxt.count() == graph.count() and nxt.exceptAll(graph).limit(1).count() == 0)
+        nxt = _star_step(_star_step(graph, large=True, rows=rows), large=False, rows=rows)
+        nxt = materialize(spread(nxt, ["a"], rows).distinct())
+        before, rows = rows, nxt.count()
+        same = rows == before and nxt.join(graph, ["a", "b"], "left_anti").isEmpty()
         graph = nxt
         if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = spread(graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a"], 2 * rows)
     roots = both.groupBy(F.col("a").alias("src")).agg(F.least(F.col("a"), F.min("b")).alias("root"))
-    students = (edges.select("src").distinct().join(roots, "src", "left")
+    students = (spread(edges.select("src"), ["src"], pairs).distinct().join(roots, "src", "left")
                 .select(F.col("src").alias("id"), F.coalesce("root", "src").alias("component_id")))
     sessions = lookup(anchor, students, {"m": "id"}, {"component_id": "component_id"}, how="inner",
                       null_safe=False)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortstar.operators.spreading import tasks_for
 from cohortstar.session import materialize
 
 BUCKET = "_bucket"
@@ -123,7 +124,11 @@ def append_missing(spark: SparkSession, path: str, rows: DataFrame, keys, bucket
         touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
         fresh = fresh.join(existing.where(F.col(BUCKET).isin(touched)).select(*keys), keys, "left_anti").select(fresh.columns)
         fresh = materialize(fresh, "added")
-    fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    # A folder of many rows is written by several tasks.
+    tasks = tasks_for(fresh.count() // buckets)
+    dealt = fresh.repartition(BUCKET) if tasks == 1 else fresh.repartition(
+        buckets * tasks, BUCKET, F.pmod(F.hash(*keys), F.lit(tasks)))
+    dealt.write.mode("append").partitionBy(BUCKET).parquet(path)
     return fresh.drop(BUCKET)
 
 

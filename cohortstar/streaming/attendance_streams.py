@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstar.functions import parse_int_key
+from cohortstar.plans.graph import edges_attended
 from cohortstar.sources.store import append_missing, read_merged
 from cohortstar.sources.tables import ATTENDANCE_LOG_SCHEMA
 
@@ -98,11 +99,7 @@ def run_daily_learners(spark: SparkSession, source_dir: str, out_path: str, chec
 
 def valid_pairs(batch: DataFrame, roster: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct (student, session) pairs of a batch whose ids parse and whose endpoints exist."""
-    parsed = _parsed(batch).where(F.col("student_id").isNotNull() & F.col("session_id").isNotNull())
-    pairs = parsed.select(F.col("student_id").alias("src"), F.col("session_id").alias("dst")) \
-        .dropDuplicates(["src", "dst"])
-    pairs = pairs.join(roster.select(F.col("student_id").alias("src")).distinct(), "src", "left_semi")
-    return pairs.join(sessions.select(F.col("session_id").alias("dst")).distinct(), "dst", "left_semi")
+    return edges_attended(_parsed(batch), roster, sessions)
 
 
 def run_attended_edges(spark: SparkSession, source_dir: str, roster: DataFrame, sessions: DataFrame,
