@@ -229,7 +229,8 @@ def build_fact(clean: DataFrame, dim_course_offering: DataFrame, dim_student: Da
                               null_safe=True)
     else:
         raise ValueError(f"key_match must be 'name' or 'full', not {key_match!r}")
-    with_time = lookup_role_keys(with_student, dim_time)
+    # The texts that found the keys would otherwise be stored and sorted with them.
+    with_time = lookup_role_keys(with_student, dim_time).select("_row", *FACT_COLUMNS[1:])
     keyed = assign_surrogate_key(with_time, "SubscriptionID",
                                  ["_row", "CourseOfferingID", "StudentID"])
     return keyed.select(*FACT_COLUMNS)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortstar import jobs
 from cohortstar.operators import spreading
+from cohortstar.plans import graph as g
 from cohortstar.sources.store import append_missing, read_merged
 
 
@@ -32,3 +34,12 @@ def test_large_folders_are_written_by_several_tasks(spark, scratch, monkeypatch)
     stored = read_merged(spark, f"{scratch}/edges")
     assert _rows(stored) == _rows(rows)
     assert len(stored.inputFiles()) > 150
+
+
+@pytest.mark.parametrize("name", ["attendance_components"])
+def test_students_are_counted_by_as_many_tasks_as_scans_need(spark, small_dir, monkeypatch, name):
+    want, dealt = _rows(getattr(jobs, name)(spark, small_dir)), []
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(g, "spread", lambda *a: dealt.append(spreading.spread(*a)) or dealt[-1])
+    assert _rows(getattr(jobs, name)(spark, small_dir)) == want
+    assert _largest_task(dealt[0]) < dealt[0].count() / 2
