@@ -37,7 +37,7 @@ def test_large_folders_are_written_by_several_tasks(spark, scratch, monkeypatch)
 
 
 @pytest.mark.parametrize("name", ["attendance_components", "student_attendance_profile", "module_attendance_weekly", "teaching_summary",
-                                  "unique_students_per_module"])
+                                  "unique_students_per_module", "module_co_attendance"])
 def test_students_are_counted_by_as_many_tasks_as_scans_need(spark, small_dir, monkeypatch, name):
     want, dealt = _rows(getattr(jobs, name)(spark, small_dir)), []
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
