@@ -83,3 +83,9 @@ def test_run_etl_from_csv_and_register(spark, scratch):
     assert spark.sql("SELECT count(*) FROM school_star.fact_subscription").first()[0] == 5
     from cohortstar.sources import csv as csv_io
     assert csv_io.read_written_csv(spark, flat_path, loads.FLAT_SCHEMA).count() == 5
+
+
+def test_facts_are_numbered_without_the_texts_that_found_their_keys(spark, small_dir):
+    for fact in (jobs.fact_subscription_full(spark, small_dir), jobs.fact_subscription(spark, small_dir)):
+        stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in fact.inputFiles()})
+        assert {name for name, kind in stored.dtypes if kind == "string"} == set()
