@@ -8,11 +8,12 @@ stage. All stages but the last keep the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortstar.llm import decontamination, language_id, packing, simhash_dedup, suffix_dedup
+from cohortstar.llm import decontamination, language_id, packing, simhash_dedup, substring_dedup, suffix_dedup
 from cohortstar.llm.storage import keyed, stored
 
 LEAST_SCORE = 0.5
@@ -34,17 +35,23 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return rows.join(first, "key", "left_semi").select("row.*")
 
 
-def repeats_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut 400-byte strings that occur twice; characters cut in two go whole, and so do documents left empty."""
+def _shortened(docs: DataFrame, without: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``without`` leaves; characters cut in two go whole, and so do documents left empty."""
     rows, kept = keyed(docs), F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
     texts = rows.select(F.col("key").alias("doc_id"), "row.text")
-    cut = stored(suffix_dedup.without_repeats(texts, length=400).select(F.col("doc_id").alias("key"), whole.alias("kept")), "cut")
+    cut = stored(without(texts).select(F.col("doc_id").alias("key"), whole.alias("kept")), "cut")
     now = {"text": F.coalesce("kept", "row.text"), "n_chars": F.coalesce(F.length("kept"), "row.n_chars")}
-    return rows.join(cut, "key", "left").where(F.col("kept").isNull() | (F.trim("kept") != "")).select(
+    return rows.join(cut, "key", "left").where(F.col("kept").isNull() | F.col("kept").rlike(r"[^\x20\x09-\x0D]")).select(
         *(now.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
+def repeats_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 35 words that occur twice, then 400-byte strings that do, as in scripts without spaces."""
+    passages = _shortened(docs, lambda texts: substring_dedup.without_repeated_words(texts, length=35, keep_blanks=True))
+    return _shortened(stored(passages, "passages"), lambda texts: suffix_dedup.without_repeats(texts, length=400))
+
+
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, up to five percent of its characters edited."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")

@@ -37,6 +37,22 @@ def test_each_stage_acts_and_keeps_clean_documents(spark, scratch):
     assert left["benchmark"] == left["packing"] == left["repeats"] - {104}
 
 
+def test_repeated_passages_go_and_line_breaks_stay(spark):
+    """Made-up texts: 51 words in fewer than 400 bytes, and a text without spaces, each in two documents."""
+    rng = random.Random(4)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("aeioustr", k=4)) for _ in range(n))
+
+    passage, unspaced = prose(51), "".join(rng.choices("aeioustr", k=500))
+    own = [f"{prose(20)}\n{prose(20)}\n\n" for _ in range(5)]
+    texts = [own[0] + passage, f"{own[1]}{passage}\n{own[2]}", f"{own[3]}{unspaced}", f"{own[4]}{unspaced}", f"\n{passage}\n"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: (r.text.rstrip(), r.n_chars - len(r.text)) for r in corpus_pipeline.repeats_removed(spark, docs, "").collect()}
+    assert len(passage) < 400
+    assert left == {i: (t.rstrip(), 0) for i, t in enumerate([own[0], own[1] + own[2], own[3], own[4]])}
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{scratch}/documents.parquet")
