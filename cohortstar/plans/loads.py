@@ -321,7 +321,9 @@ def load_graph_from_csv(spark: SparkSession, students: str, sessions: str, atten
 
     roster = texts(students).withColumn("student_id", parse_int_key("student_id"))
     held = texts(sessions).withColumn("session_id", parse_int_key("session_id"))
-    edges = {"attended": graph.edges_attended(parse_attendance_ids(texts(attendance)), roster, held),
+    # Stored once: a filter on ids would otherwise split a line into fields again at every use of an id.
+    scans = materialize(parse_attendance_ids(texts(attendance)).select("student_id", "session_id"), "scans")
+    edges = {"attended": graph.edges_attended(scans, roster, held),
              "taught_by": graph.edges_taught_by(held), "belongs_to": graph.edges_belongs_to(held)}
     load_attendance_graph(spark, {"vertices": graph.graph_vertices(roster, held), **edges}, target_root)
     return reduce(DataFrame.unionByName, [
