@@ -136,13 +136,21 @@ def module_coverage(taught: DataFrame, belongs: DataFrame, attended: DataFrame)
 
 
 def student_attendance_profile(roster: DataFrame, sessions: DataFrame, attended: DataFrame) -> DataFrame:
-    """Per roster student: distinct sessions and modules attended, first and last session date."""
-    enriched = lookup(attended, sessions, {"dst": "session_id"}, ["module", "date"], how="left",
-                      null_safe=False)
-    stats = enriched.groupBy(F.col("src").alias("student_id")).agg(
-        F.count_distinct("dst").alias("sessions_attended"),
-        F.count_distinct("module").alias("modules"),
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    """Per roster student: distinct sessions and modules attended, first and last session date.
+
+    An edge meets one row per session id, so sessions are counted without comparing them again
+    and a student's edges stay in the task that holds them.
+    """
+    held = sessions.groupBy("session_id").agg(F.collect_set("module").alias("modules"), F.min("date").alias("first_date"),
+                                              F.max("date").alias("last_date"))
+    visits = lookup(attended, held, {"dst": "session_id"}, ["modules", "first_date", "last_date"], how="left",
+                    null_safe=False)
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    # A session listed with several modules gives several rows; the first one counts it.
+    stats = (visits.select("src", "first_date", "last_date", F.posexplode_outer("modules").alias("place", "module"))
+             .groupBy("src", "module").agg(F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("sessions_attended"), *dates)
+             .groupBy(F.col("src").alias("student_id"))
+             .agg(F.sum("sessions_attended").alias("sessions_attended"), F.count("module").alias("modules"), *dates))
     return (roster.select("student_id", "name").join(stats, "student_id", "left")
             .select("student_id", "name",
                     F.coalesce("sessions_attended", F.lit(0)).cast("bigint").alias("sessions_attended"),

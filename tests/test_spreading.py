@@ -44,3 +44,20 @@ def test_students_are_counted_by_as_many_tasks_as_scans_need(spark, small_dir, m
     monkeypatch.setattr(g, "spread", lambda *a: dealt.append(spreading.spread(*a)) or dealt[-1])
     assert _rows(getattr(jobs, name)(spark, small_dir)) == want
     assert _largest_task(dealt[0]) < dealt[0].count() / 2
+
+
+def test_profiles_leave_a_students_edges_in_their_task(spark, capsys):
+    edges = spark.range(40).selectExpr("id div 4 as src", "id % 8 as dst").repartition(3, "src")
+    roster = spark.range(11).selectExpr("id as student_id", "concat('s', id) as name")
+    # Session 1 is listed with two modules, session 2 twice with one, session 3 without any.
+    sessions = spark.range(10).selectExpr(
+        "if(id > 7, id - 7, id) as session_id", "if(id = 3, null, if(id in (2, 9), 'm2', concat('m', id))) as module",
+        "date_add(date'2024-01-01', cast(id as int)) as date")
+    profile = g.student_attendance_profile(roster, sessions, edges)
+    found = {r.student_id: (r.sessions_attended, r.modules, str(r.first_date), str(r.last_date)) for r in profile.collect()}
+    assert found[0] == (4, 4, "2024-01-01", "2024-01-10")
+    assert found[1] == (4, 4, "2024-01-05", "2024-01-08")
+    assert found[10] == (0, 0, "None", "None")
+    capsys.readouterr()
+    g.student_attendance_profile(roster, sessions, edges).explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("hashpartitioning(src#") == 1
