@@ -258,12 +258,15 @@ def flatten_star(star: Star, with_instructor: bool = False) -> DataFrame:
 
     Joins the fact to its offering, student and the three time roles (dates and
     their parts renamed per role). With ``with_instructor`` the instructor's
-    name, email and diploma follow InstructorID.
+    name, email and diploma follow InstructorID. The widest texts, those of offerings
+    and instructors, are joined to each other first and to the fact after the student,
+    so that no shuffle of fact rows carries them.
     """
-    flat = join_dimension(star.fact_subscription, star.dim_course_offering, "CourseOfferingID")
+    offerings = star.dim_course_offering
     if with_instructor:
-        flat = join_dimension(flat, star.dim_instructor, "InstructorID")
-    flat = join_dimension(flat, star.dim_student, "StudentID")
+        offerings = join_dimension(offerings, star.dim_instructor, "InstructorID")
+    flat = join_dimension(star.fact_subscription, star.dim_student, "StudentID")
+    flat = join_dimension(flat, offerings, "CourseOfferingID")
     for key, date_col, prefix in TIME_ROLES:
         flat = join_dimension(flat, star.dim_time, "TimeID", rename={
             "TimeID": key, "Date": date_col, "Year": f"{prefix}Year",

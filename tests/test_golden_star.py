@@ -104,3 +104,31 @@ def test_missing_column_is_reported(spark):
     raw = spark.createDataFrame(ROWS, SUBSCRIPTION_RECORDS_SCHEMA).drop("Industry", "DiplomaDate")
     with pytest.raises(ValueError, match="DiplomaDate, Industry"):
         subs.check_export_columns(raw)
+
+
+def test_no_shuffle_of_fact_rows_carries_offering_texts(spark, capsys):
+    keys = {"SubscriptionID": "id", "CourseOfferingID": "id % 3", "StudentID": "id % 5", "StartTimeID": "1", "EndTimeID": "1",
+            "DiplomaTimeID": "1", "SubscriptionProgress": "id / 15", "SubscriptionHasDiploma": "id % 2"}
+
+    def table(rows, key, columns):
+        return spark.range(rows).selectExpr(f"id as {key}", *(f"concat('{c}', id) as {c}" for c in columns))
+
+    star = subs.Star(table(5, "StudentID", subs.STUDENT_ATTRS), table(2, "InstructorID", subs.INSTRUCTOR_ATTRS),
+                     table(3, "CourseOfferingID", subs.OFFERING_ATTRS).selectExpr("*", "CourseOfferingID % 2 as InstructorID"),
+                     spark.sql("select 1L as TimeID, timestamp_ntz'2024-01-02' as Date, 2024 as Year, 1 as Month, 2 as Day"),
+                     spark.range(15).selectExpr(*(f"{value} as {name}" for name, value in keys.items())))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flat = subs.flatten_star(star, with_instructor=True)
+        assert {(r.GroupName, r.InstructorFullName) for r in flat.collect()} == {
+            ("GroupName0", "InstructorFullName0"), ("GroupName1", "InstructorFullName1"), ("GroupName2", "InstructorFullName0")}
+        capsys.readouterr()
+        subs.flatten_star(star, with_instructor=True).explain(mode="formatted")
+        # Steps of the plan that deal fact rows out by a key of offering, instructor or student.
+        steps = [step for step in capsys.readouterr().out.split("\n\n") if "SubscriptionProgress" in step
+                 and any(f"hashpartitioning({key}" in step for key in ("CourseOfferingID", "InstructorID", "StudentID"))]
+        assert len(steps) == 2
+        assert not any("GroupName" in step for step in steps)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
